@@ -39,12 +39,12 @@ def _join_on_keys(big: DataFrame, small: DataFrame, keys: list[str], how: str =
 
 def running_totals(df: DataFrame, keys: list[str], order_col: str, sum_cols: list[str], *,
                    descending: bool = False, n_buckets: int = DEFAULT_BUCKETS,
-                   accuracy: int = 10000) -> DataFrame:
+                   accuracy: int = 10000, tie_cols: list[str] | None = None) -> DataFrame:
     """Add, per row, the totals of ``sum_cols`` over the rows of its group that come
     strictly before it, as ``<col>_before``, plus ``row_pos`` (0-based position).
 
-    ``df`` must have one row per (keys, order_col) value, as a histogram does, so that
-    equal values never straddle two rows. Ties therefore need no special care.
+    ``df`` must have one row per (keys, order_col) value, as a histogram does, or
+    ``tie_cols`` must complete the order; equal order values always share a bucket.
     """
     o = F.col(order_col).cast("double")
     base = df.withColumn("__o", -o if descending else o)
@@ -53,21 +53,22 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, sum_cols: lis
         F.percentile_approx("__o", fractions, accuracy).alias("__bounds"))
     bucketed = _join_on_keys(base, bounds, keys).withColumn(
         "__b", F.size(F.filter("__bounds", lambda b: b < F.col("__o")))).drop("__bounds")
-    bucketed = bucketed.withColumn("__one", F.lit(1))
+    bucketed = bucketed.withColumn("__cnt", F.lit(1))
     totals = bucketed.groupBy(*keys, "__b").agg(
-        *[F.sum(c).alias(f"__t_{c}") for c in sum_cols + ["__one"]])
+        *[F.sum(c).alias(f"__t_{c}") for c in sum_cols + ["__cnt"]])
     wb = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys, "__b",
         *[F.coalesce(F.sum(f"__t_{c}").over(wb), F.lit(0)).alias(f"__off_{c}")
-          for c in sum_cols + ["__one"]])
+          for c in sum_cols + ["__cnt"]])
     joined = _join_on_keys(bucketed, offsets, keys + ["__b"])
-    wi = Window.partitionBy(*keys, "__b").orderBy("__o").rowsBetween(Window.unboundedPreceding, -1)
+    wi = (Window.partitionBy(*keys, "__b").orderBy("__o", *(tie_cols or []))
+          .rowsBetween(Window.unboundedPreceding, -1))
     out = joined.select(
         *df.columns,
         *[(F.col(f"__off_{c}") + F.coalesce(F.sum(c).over(wi), F.lit(0))).alias(f"{c}_before")
           for c in sum_cols],
-        (F.col("__off___one") + F.coalesce(F.sum("__one").over(wi), F.lit(0))).cast("long")
+        (F.col("__off___cnt") + F.coalesce(F.sum("__cnt").over(wi), F.lit(0))).cast("long")
         .alias("row_pos"))
     return out
 
