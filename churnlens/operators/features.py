@@ -157,27 +157,40 @@ def payment_log_users(payments: DataFrame) -> DataFrame:
                     F.lit(0).cast("int").alias("churned")))
 
 
+def early_window_sql(window_days: int = EARLY_WINDOW_DAYS,
+                     log_scale: int | None = None) -> dict[str, str]:
+    """SQL expressions of the five early-window features.
+
+    The same text drives the DataFrame operator and the persisted model stage, so
+    a saved model derives its inputs exactly as training did."""
+    def log1p(c):
+        e = f"CASE WHEN {c} > -1 THEN log1p({c}) END"
+        return f"round({e}, {log_scale})" if log_scale is not None else e
+
+    return {
+        "txn_d14_per_day": f"CAST(round(txn_d14 / {float(window_days)}, 4) AS DOUBLE)",
+        "value_d14_per_txn": "CASE WHEN txn_d14 = 0 THEN 0.0D "
+                             "ELSE CAST(round(value_d14 / txn_d14, 2) AS DOUBLE) END",
+        "txn_acceleration": "CASE WHEN txn_d7 = 0 THEN 1.0D "
+                            "ELSE CAST(round(txn_d14 / txn_d7, 3) AS DOUBLE) END",
+        "log_value_d7": log1p("value_d7"),
+        "log_value_d14": log1p("value_d14"),
+    }
+
+
 def early_window_features(users: DataFrame, window_days: int = EARLY_WINDOW_DAYS,
                           log_scale: int | None = None) -> DataFrame:
-    """Add the five early-window ratio and log features.
+    """Add the five early-window ratio and log features: 14-day payments per day,
+    value per payment (0 without payments), acceleration txn_d14 / txn_d7 (1 when
+    txn_d7 is 0, so never below 1) and ln(1 + value) of both windows (null where
+    1 + value <= 0). ``log_scale`` rounds the two logs."""
+    return users.withColumns({k: F.expr(v) for k, v in early_window_sql(window_days, log_scale).items()})
 
-    ``log_scale`` rounds the two logs (the training table keeps 4 decimals)."""
-    t7, t14 = F.col("txn_d7"), F.col("txn_d14")
-    v7, v14 = F.col("value_d7"), F.col("value_d14")
 
-    def log1p(v):
-        out = F.when(v > -1, F.log1p(v))
-        return round_half_up(out, log_scale) if log_scale is not None else out
-
-    return users.withColumns({
-        "txn_d14_per_day": round_half_up(t14 / F.lit(float(window_days)), 4),
-        "value_d14_per_txn": F.when(t14 == 0, F.lit(0.0))
-        .otherwise(round_half_up(safe_div(v14, t14), 2)),
-        "txn_acceleration": F.when(t7 == 0, F.lit(1.0))
-        .otherwise(round_half_up(safe_div(t14, t7), 3)),
-        "log_value_d7": log1p(v7),
-        "log_value_d14": log1p(v14),
-    })
+def filled_feature_sql(features: list[str] | None = None, prefix: str = "") -> dict[str, str]:
+    """SQL of each feature as a double with null and NaN as 0."""
+    return {f"{prefix}{f}": f"coalesce(nanvl(CAST({f} AS DOUBLE), CAST(NULL AS DOUBLE)), 0.0D)"
+            for f in (features or MODEL_FEATURES)}
 
 
 def training_table(users: DataFrame) -> DataFrame:
@@ -198,10 +211,8 @@ def select_features(df: DataFrame, features: list[str] | None = None,
     if missing:
         raise ValueError(f"missing feature columns: {missing}")
     keep = keep or []
-    return df.select(
-        "user_id", *keep,
-        *[F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double")), F.lit(0.0))
-          .alias(f) for f in feats])
+    return df.select("user_id", *keep,
+                     *[F.expr(e).alias(f) for f, e in filled_feature_sql(feats).items()])
 
 
 def model_feature_frame(users: DataFrame, keep: list[str] | None = None) -> DataFrame:

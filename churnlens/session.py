@@ -65,3 +65,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def local_master() -> str:
     cpus = os.environ.get("CHURNLENS_CPUS")
     return f"local[{cpus}]" if cpus else "local[*]"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a single-machine session.
+
+    Cluster deployments ship the package with ``--py-files`` or install it on the
+    nodes; a local session started from another working directory would not see
+    it, so a zip of the package is added with ``addPyFile`` once per application.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED or not sc.master.startswith("local"):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="churnlens-pyfiles-"), "churnlens.zip")
+    with zipfile.ZipFile(out, "w") as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(out)
+    _SHIPPED.add(app)
