@@ -36,48 +36,76 @@ EMPTY_FEATURES = {
 }
 
 
-def _rollup_aggs(in_scope=None, with_first_day: bool = False):
-    """Aggregate expressions of the per-user rollup over rows where ``in_scope`` holds."""
+def rollup_partials(in_scope=None, with_first_day: bool = False):
+    """Decomposable partial aggregates of the per-user rollup over rows where
+    ``in_scope`` holds. Partials of disjoint sets of payments combine by adding
+    counts and sums and taking the minimum day, which is what incremental and
+    streaming maintenance relies on."""
     scope = in_scope if in_scope is not None else F.lit(True)
     day, v = F.col("day"), money("value")
-    zero = F.lit(0).cast(MONEY)
-
-    def sum_money(cond):
-        return round_half_up(F.coalesce(F.sum(F.when(cond, v)), zero), 2)
-
-    first_p2m = F.coalesce(F.min(F.when(scope & (F.col("is_p2m") == 1), day)), F.lit(NEVER_DAY))
+    p2m = F.when(scope, F.col("is_p2m"))
     aggs = [
-        F.count_if(scope & (day < 7)).alias("txn_d7"),
-        sum_money(scope & (day < 7)).alias("value_d7"),
-        F.count_if(scope & (day < 14)).alias("txn_d14"),
-        sum_money(scope & (day < 14)).alias("value_d14"),
-        first_p2m.cast("int").alias("first_p2m_day"),
-        F.count_distinct(F.when(scope, F.col("category"))).alias("cat_diversity"),
-        F.coalesce(round_half_up(F.avg(F.when(scope, F.col("is_p2m"))), 4), F.lit(0.0))
-        .alias("p2m_ratio"),
-        F.count_if(scope).alias("total_txn"),
-        sum_money(scope).alias("total_value"),
+        F.count_if(scope & (day < 7)).alias("n_d7"),
+        F.sum(F.when(scope & (day < 7), v)).alias("v_d7"),
+        F.count_if(scope & (day < 14)).alias("n_d14"),
+        F.sum(F.when(scope & (day < 14), v)).alias("v_d14"),
+        F.count_if(scope).alias("n_all"),
+        F.sum(F.when(scope, v)).alias("v_all"),
+        F.min(F.when(scope & (F.col("is_p2m") == 1), day)).alias("first_p2m"),
+        F.sum(p2m).cast("long").alias("p2m_sum"),
+        F.count(p2m).alias("p2m_n"),
     ]
     if with_first_day:
         aggs.append(F.min(F.when(scope, day)).alias("first_day"))
     return aggs
 
 
-def _finish(df: DataFrame, extra: list[str]) -> DataFrame:
+PARTIAL_COLUMNS = ["n_d7", "v_d7", "n_d14", "v_d14", "n_all", "v_all", "first_p2m", "p2m_sum", "p2m_n"]
+
+
+def combine_partials(a: str, b: str) -> list:
+    """Expressions adding two sets of partials held in columns prefixed ``a`` and ``b``."""
+    zero = F.lit(0).cast(MONEY)
+    out = []
+    for c in PARTIAL_COLUMNS:
+        x, y = F.col(f"{a}{c}"), F.col(f"{b}{c}")
+        if c == "first_p2m":
+            out.append(F.least(x, y).alias(c))
+        elif c.startswith("v_"):
+            out.append((F.coalesce(x, zero) + F.coalesce(y, zero)).cast(MONEY).alias(c))
+        else:
+            out.append((F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0))).cast("long").alias(c))
+    return out
+
+
+def finish_rollup(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Final rollup columns from partials and ``cat_diversity``."""
+    zero = F.lit(0).cast(MONEY)
+
+    def money_out(c):
+        return round_half_up(F.coalesce(F.col(c), zero), 2)
+
+    first = F.coalesce(F.col("first_p2m"), F.lit(NEVER_DAY)).cast("int")
+    ratio = F.when(F.col("p2m_n") > 0, round_half_up(F.col("p2m_sum") / F.col("p2m_n"), 4)).otherwise(F.lit(0.0))
     return df.select(
         "user_id",
-        *[F.col(c).cast(FEATURE_TYPES[c]).alias(c) if c != "has_first_p2m_d14"
-          else (F.col("first_p2m_day") < EARLY_WINDOW_DAYS).cast("int").alias(c)
-          for c in USER_FEATURE_COLUMNS],
-        *extra)
+        F.col("n_d7").cast("bigint").alias("txn_d7"), money_out("v_d7").alias("value_d7"),
+        F.col("n_d14").cast("bigint").alias("txn_d14"), money_out("v_d14").alias("value_d14"),
+        (first < EARLY_WINDOW_DAYS).cast("int").alias("has_first_p2m_d14"),
+        first.alias("first_p2m_day"),
+        F.coalesce(F.col("cat_diversity"), F.lit(0)).cast("bigint").alias("cat_diversity"),
+        ratio.alias("p2m_ratio"),
+        F.col("n_all").cast("bigint").alias("total_txn"), money_out("v_all").alias("total_value"),
+        *(extra or []))
 
 
 def user_features(payments: DataFrame, *, with_first_day: bool = False) -> DataFrame:
     """Roll distinct payments up to one row of early-window and whole-history
     features per user of the log."""
     pays = distinct_payments(payments, ["txn_id", "user_id", "day", "category", "value", "is_p2m"])
-    agg = pays.groupBy("user_id").agg(*_rollup_aggs(with_first_day=with_first_day))
-    return _finish(agg, ["first_day"] if with_first_day else [])
+    agg = pays.groupBy("user_id").agg(*rollup_partials(with_first_day=with_first_day),
+                                      F.count_distinct("category").alias("cat_diversity"))
+    return finish_rollup(agg, ["first_day"] if with_first_day else [])
 
 
 def horizon_user_features(payments: DataFrame, horizon: int = EARLY_WINDOW_DAYS) -> DataFrame:
@@ -85,8 +113,10 @@ def horizon_user_features(payments: DataFrame, horizon: int = EARLY_WINDOW_DAYS)
     user of the log (users with nothing before the horizon get empty features), so a
     model trained at the horizon sees no later history."""
     pays = distinct_payments(payments, ["txn_id", "user_id", "day", "category", "value", "is_p2m"])
-    agg = pays.groupBy("user_id").agg(*_rollup_aggs(F.col("day") < horizon))
-    return _finish(agg, [])
+    scope = F.col("day") < horizon
+    agg = pays.groupBy("user_id").agg(*rollup_partials(scope),
+                                      F.count_distinct(F.when(scope, F.col("category"))).alias("cat_diversity"))
+    return finish_rollup(agg)
 
 
 def with_empty_features(df: DataFrame) -> DataFrame:

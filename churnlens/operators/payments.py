@@ -1,11 +1,13 @@
 """Operators over the raw payment log: de-duplication, merchant-flag inference,
 orphan wallets and category summaries.
 
-The log may deliver a payment more than once; copies share every column except a
-later ``received_at``. Operators that count payments collapse copies by ``txn_id``
-first. That shuffle is keyed by payment id, which spreads evenly even when one
-wallet owns a large share of the log; the per-user and per-category aggregations
-that follow are combined map-side before their own shuffle.
+The log may deliver a payment more than once. Only rows equal in ``txn_id`` and
+``received_at`` are guaranteed identical; a redelivery may carry different values,
+so every operator takes the *first arrival* (earliest ``received_at``) of a payment
+as the payment. That collapse is a ``min_by`` aggregation keyed by payment id,
+which spreads evenly even when one wallet owns a large share of the log, and is
+combined map-side; the per-user and per-category aggregations that follow are
+also combined map-side before their own shuffle.
 """
 
 from __future__ import annotations
@@ -19,23 +21,27 @@ from churnlens.functions.expressions import MONEY, finite, money, round_half_up
 PAYMENT_COLUMNS = ["txn_id", "user_id", "day", "category", "value", "is_p2m", "archetype", "txn_ts"]
 
 
+def first_arrival(columns: list[str]) -> F.Column:
+    """The struct of ``columns`` from the copy with the earliest ``received_at``."""
+    return F.min_by(F.struct(*columns), F.col("received_at"))
+
+
 def distinct_payments(payments: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``txn_id`` with the requested columns (copies are identical in them)."""
-    cols = columns or PAYMENT_COLUMNS
-    cols = ["txn_id"] + [c for c in cols if c != "txn_id"]
-    return payments.select(*cols).dropDuplicates(["txn_id"])
+    """One row per ``txn_id``: the requested columns of its first arrival."""
+    cols = [c for c in (columns or PAYMENT_COLUMNS) if c != "txn_id"]
+    return (payments.groupBy("txn_id").agg(first_arrival(cols).alias("__p"))
+            .select("txn_id", *[F.col(f"__p.{c}").alias(c) for c in cols]))
 
 
 def payment_log_dedup(payments: DataFrame) -> DataFrame:
-    """The clean payment table: one row per ``txn_id`` as stored, with the earliest
-    ``received_at`` among its copies and ``n_copies``, the number of log rows."""
+    """The clean payment table: one row per ``txn_id`` with the columns of its first
+    arrival, the earliest ``received_at`` and ``n_copies``, the number of log rows."""
     others = [c for c in PAYMENT_COLUMNS if c != "txn_id"]
     return (payments.groupBy("txn_id")
-            .agg(*[F.first(c, ignorenulls=False).alias(c) for c in others],
-                 F.min("received_at").alias("received_at"),
+            .agg(first_arrival(others + ["received_at"]).alias("__p"),
                  F.count(F.lit(1)).alias("n_copies"))
-            .select("txn_id", "user_id", "day", "category", "value", "is_p2m", "archetype",
-                    "txn_ts", "received_at", "n_copies"))
+            .select("txn_id", *[F.col(f"__p.{c}").alias(c) for c in others + ["received_at"]],
+                    "n_copies"))
 
 
 def merchant_flag_from_category(category) -> F.Column:
@@ -101,9 +107,8 @@ def category_slice(payments: DataFrame, archetypes: list[str] | None = None,
     is one of ``archetypes`` and whose day lies in [lo, hi)."""
     from churnlens.constants import ARCHETYPES
     chosen = list(archetypes) if archetypes is not None else list(ARCHETYPES)
-    pays = (payments.where(F.col("archetype").isin(chosen)
-                           & (F.col("day") >= lo) & (F.col("day") < hi))
-            .select("txn_id", "category", "value").dropDuplicates(["txn_id"]))
+    pays = (distinct_payments(payments, ["txn_id", "archetype", "day", "category", "value"])
+            .where(F.col("archetype").isin(chosen) & (F.col("day") >= lo) & (F.col("day") < hi)))
     return (pays.groupBy("category")
             .agg(F.count(F.lit(1)).alias("n_payments"),
                  F.avg(money("value")).cast("double").alias("avg_value"))

@@ -26,13 +26,13 @@ def labels(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) of the user table, as CTEs named ``pay`` (distinct
 # payments), ``feat`` (the rollup) and ``users``. Queries' reference SQL builds on it.
 USER_TABLE_SQL = """
+pay0 AS (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY received_at) AS arrival FROM payments
+),
 pay AS (
-  SELECT txn_id, any_value(user_id) AS user_id, any_value(day) AS day,
-         any_value(category) AS category, any_value(value) AS value,
-         any_value(is_p2m) AS is_p2m, any_value(archetype) AS archetype,
-         any_value(txn_ts) AS txn_ts,
-         CAST(CASE WHEN NOT isnan(any_value(value)) THEN any_value(value) END AS DECIMAL(38,6)) AS dval
-  FROM payments GROUP BY txn_id
+  SELECT txn_id, user_id, day, category, value, is_p2m, archetype, txn_ts, received_at,
+         CAST(CASE WHEN NOT isnan(value) THEN value END AS DECIMAL(38,6)) AS dval
+  FROM pay0 WHERE arrival = 1
 ),
 feat AS (
   SELECT user_id,
