@@ -73,6 +73,15 @@ def typed_uploads(raw: DataFrame) -> DataFrame:
     return raw.select(*cols, *bad)
 
 
+def typed_snapshot(raw: DataFrame) -> DataFrame:
+    """The typed upload written once to the shared checkpoint folder.
+
+    Every rule reads the typed cells several times; without this cut Catalyst
+    inlines the trimming and casting into each use, and the generated code grows
+    with the number of rules times columns."""
+    return typed_uploads(raw).checkpoint(eager=True)
+
+
 def _is_missing(c: str) -> Column:
     col = F.col(c)
     if c in FLOAT_COLUMNS:
@@ -104,7 +113,7 @@ def user_validation_report(raw: DataFrame) -> DataFrame:
     """Violations of every user-table rule on the raw file, one row per (rule,
     column) with at least one violation, over all rows (repeats included)."""
     spark = raw.sparkSession
-    typed = typed_uploads(raw)
+    typed = typed_snapshot(raw)
     present = [c for c in UPLOAD_COLUMNS if c in raw.columns]
     missing = [c for c in REQUIRED_COLUMNS if c not in raw.columns]
     checks = _rule_columns(present)
@@ -146,7 +155,7 @@ def _row_rejection(present: list[str]) -> Column:
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Every rejected row with the first rule it broke (duplicate keys included)."""
-    typed = typed_uploads(raw)
+    typed = typed_snapshot(raw)
     present = [c for c in UPLOAD_COLUMNS if c in raw.columns]
     tagged = typed.withColumn("rejected_by", _row_rejection(present))
     accepted = tagged.where(F.col("rejected_by").isNull()).select(*present).distinct()
@@ -164,7 +173,7 @@ def user_upload_ingest(raw: DataFrame) -> DataFrame:
     identical typed rows count once; a user left on two differing accepted rows is
     rejected entirely; if every accepted ``total_txn`` is 0 the totals take the
     14-day values."""
-    typed = typed_uploads(raw)
+    typed = typed_snapshot(raw)
     present = [c for c in UPLOAD_COLUMNS if c in raw.columns]
     ok = typed.where(_row_rejection(present).isNull()).select(*present).distinct()
     single = ok.groupBy("user_id").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") == 1)
@@ -189,7 +198,7 @@ def strict_validate(raw: DataFrame) -> None:
 def ingest_counts(raw: DataFrame, accepted: DataFrame) -> DataFrame:
     """Rows read, distinct users read and users accepted."""
     a = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-    u = typed_uploads(raw).agg(F.count_distinct("user_id").alias("users_read"))
+    u = typed_snapshot(raw).agg(F.count_distinct("user_id").alias("users_read"))
     k = accepted.agg(F.count(F.lit(1)).alias("users_accepted"))
     return a.crossJoin(u).crossJoin(k)
 
@@ -216,3 +225,26 @@ def validate_scores(model_scores: DataFrame, uplift_scores: DataFrame) -> DataFr
         for r in ("p0_range", "p1_range", "segment_domain")])).alias("r")).select("r.*")
     return rows_m.unionByName(rows_u).select(
         "rule", "table_name", F.col("n_violations").cast("long"), F.col("n_rows").cast("long"))
+
+
+def user_table_checks(users: DataFrame) -> DataFrame:
+    """Rule counts on a typed user table: label, ratio, tier, 14-day order,
+    duplicate keys and nulls, one row per (rule, column), zeros included."""
+    r = F.col("p2m_ratio")
+    checks = [
+        ("label_binary", "churned", ~F.coalesce(F.col("churned").isin(0, 1), F.lit(False))),
+        ("ratio_range", "p2m_ratio", ~F.coalesce(~F.isnan(r) & (r >= 0) & (r <= 1), F.lit(False))),
+        ("tier_domain", "city_tier", ~F.coalesce(F.col("city_tier").isin(1, 2, 3), F.lit(False))),
+        ("window_order", "txn_d14", F.coalesce(F.col("txn_d14") < F.col("txn_d7"), F.lit(False))),
+    ]
+    nulls = [("null", c, F.col(c).isNull() | (F.isnan(F.col(c)) if t in ("double", "float") else F.lit(False)))
+             for c, t in users.dtypes]
+    wide = users.agg(*[F.count_if(p).alias(f"{i}") for i, (_r, _c, p) in enumerate(checks + nulls)])
+    names = checks + nulls
+    long = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column"), F.col(f"`{i}`").cast("long").alias("n_violations"))
+        for i, (rule, c, _p) in enumerate(names)])).alias("r")).select("r.*")
+    dups = (users.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_violations"))
+            .select(F.lit("duplicate_key").alias("rule"), F.lit("user_id").alias("column"), "n_violations"))
+    return long.unionByName(dups)

@@ -20,6 +20,12 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Only applied when this module starts the JVM (local sessions); a cluster's
+# own settings win.
+LOCAL_CONF = {
+    "spark.driver.memory": "8g",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "churnlens",
                   shuffle_partitions: int | None = None,
@@ -28,6 +34,9 @@ def build_session(master: str | None = None, app_name: str = "churnlens",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            for key, value in LOCAL_CONF.items():
+                builder = builder.config(key, value)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
