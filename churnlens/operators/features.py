@@ -199,8 +199,9 @@ def early_window_sql(window_days: int = EARLY_WINDOW_DAYS,
 
     return {
         "txn_d14_per_day": f"CAST(round(txn_d14 / {float(window_days)}, 4) AS DOUBLE)",
+        # Amounts are exact decimals, so the mean payment is divided as a decimal.
         "value_d14_per_txn": "CASE WHEN txn_d14 = 0 THEN 0.0D "
-                             "ELSE CAST(round(value_d14 / txn_d14, 2) AS DOUBLE) END",
+                             f"ELSE CAST(round(CAST(value_d14 AS {MONEY}) / txn_d14, 2) AS DOUBLE) END",
         "txn_acceleration": "CASE WHEN txn_d7 = 0 THEN 1.0D "
                             "ELSE CAST(round(txn_d14 / txn_d7, 3) AS DOUBLE) END",
         "log_value_d7": log1p("value_d7"),

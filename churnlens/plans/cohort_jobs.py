@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import cohorts, payments as pay
-from churnlens.plans.common import USER_TABLE_SQL, tables, users
+from churnlens.plans.common import USER_TABLE_SQL, sql_round, tables, users
 
 # Reference SQL (DuckDB dialect) for the cohort jobs, used by the tests.
 DAY14_GAP_SQL = "WITH " + USER_TABLE_SQL + """
@@ -62,3 +62,59 @@ def category_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     (payments,) = tables(spark, base_dir, "payments")
     return pay.category_slice(payments)
+
+
+RETENTION_CURVE_SQL = "WITH " + USER_TABLE_SQL + f""",
+cuts AS (SELECT unnest([14, 30, 60, 90, 180, 365]) AS day_cutoff)
+SELECT u.archetype, CAST(c.day_cutoff AS INTEGER) AS day_cutoff, count(*) AS n_users,
+       {sql_round("100.0 * count(*) FILTER (WHERE u.first_day < c.day_cutoff) / count(*)", 2)} AS retention_pct
+FROM users u CROSS JOIN cuts c GROUP BY u.archetype, c.day_cutoff"""
+
+CITY_TIER_BREAKDOWN_SQL = "WITH " + USER_TABLE_SQL + f"""
+SELECT city_tier,
+       CASE city_tier WHEN 1 THEN 'Tier 1 (Metro)' WHEN 2 THEN 'Tier 2' WHEN 3 THEN 'Tier 3' END AS city_tier_label,
+       count(*) AS n_users, {sql_round("avg(churned)", 4)} AS churn_rate,
+       {sql_round("avg(txn_d14)", 2)} AS avg_txn_d14, {sql_round("avg(p2m_ratio)", 4)} AS avg_p2m_ratio,
+       {sql_round("avg(total_value)", 2)} AS avg_ltv
+FROM labelled GROUP BY city_tier"""
+
+AGE_GROUP_BREAKDOWN_SQL = "WITH " + USER_TABLE_SQL + f"""
+SELECT age_group, count(*) AS n_users, {sql_round("avg(churned)", 4)} AS churn_rate,
+       {sql_round("avg(txn_d14)", 2)} AS avg_txn_d14, {sql_round("avg(p2m_ratio)", 4)} AS avg_p2m_ratio
+FROM labelled GROUP BY age_group"""
+
+POPULATION_OVERVIEW_SQL = "WITH " + USER_TABLE_SQL + f""",
+tot AS (SELECT count(*) AS n FROM users)
+SELECT 'total' AS level, NULL AS archetype, count(*) AS n_users, 100.0 AS share_pct,
+       (SELECT count(*) FROM pay) AS n_payments,
+       {sql_round("avg(churned) FILTER (WHERE churned IN (0, 1))", 4)} AS churn_rate
+FROM users
+UNION ALL
+SELECT 'archetype', archetype, count(*), {sql_round("100.0 * count(*) / (SELECT n FROM tot)", 2)},
+       sum(total_txn), {sql_round("avg(churned) FILTER (WHERE churned IN (0, 1))", 4)}
+FROM users GROUP BY archetype"""
+
+CHURN_BY_ARCHETYPE_SQL = "WITH " + USER_TABLE_SQL + """
+SELECT archetype, count(*) AS n_users, avg(churned) AS churn_rate FROM labelled GROUP BY archetype"""
+
+ACTIVITY_HISTOGRAM_SQL = "WITH " + USER_TABLE_SQL + """
+SELECT CASE WHEN churned = 1 THEN 'Churned' ELSE 'Retained' END AS status,
+       CAST(2 * floor(least(greatest(txn_d14, 0), 30) / 2) AS INTEGER) AS bin_start, count(*) AS n_users
+FROM labelled GROUP BY 1, 2"""
+
+EARLY_ACTIVATION_RETENTION_SQL = "WITH " + USER_TABLE_SQL + f"""
+SELECT (txn_d14 >= 8 AND has_first_p2m_d14 = 1) AS activated, count(*) AS n_users,
+       {sql_round("100.0 * avg(CASE WHEN churned = 0 THEN 1 ELSE 0 END)", 1)} AS retention_pct
+FROM labelled GROUP BY 1"""
+
+CATEGORY_BREAKDOWN_SQL = "WITH " + USER_TABLE_SQL + f"""
+SELECT category, count(*) AS transaction_count,
+       CAST(round(coalesce(sum(dval), 0) / 10000000, 2) AS DOUBLE) AS total_value_crore,
+       CAST(round(avg(dval), 0) AS DOUBLE) AS avg_ticket,
+       {sql_round("avg(is_p2m)", 3)} AS p2m_share
+FROM pay GROUP BY category"""
+
+CATEGORY_SLICE_SQL = "WITH " + USER_TABLE_SQL + """
+SELECT category, count(*) AS n_payments, CAST(avg(dval) AS DOUBLE) AS avg_value
+FROM pay WHERE archetype IN ('Power User', 'Regular', 'Occasional', 'Dormant') AND day >= 0 AND day < 90
+GROUP BY category"""

@@ -70,3 +70,16 @@ USER_TABLE_BUILD_SQL = "WITH " + USER_TABLE_SQL + """
 SELECT user_id, city_tier, age_group, archetype, churned, txn_d7, value_d7, txn_d14, value_d14,
        has_first_p2m_d14, first_p2m_day, cat_diversity, p2m_ratio, total_txn, total_value
 FROM users"""
+
+
+def sql_round(expr: str, scale: int) -> str:
+    """Reference-SQL rounding half up on the decimal value, as double."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,12)), {scale}) AS DOUBLE)"
+
+
+# Reference SQL of the per-user rollup of the log alone.
+USER_FEATURES_SQL = "WITH " + USER_TABLE_SQL + """
+SELECT user_id, txn_d7, value_d7, txn_d14, value_d14,
+       CASE WHEN first_p2m_day < 14 THEN 1 ELSE 0 END AS has_first_p2m_d14, first_p2m_day,
+       cat_diversity, p2m_ratio, total_txn, total_value
+FROM feat"""

@@ -8,7 +8,7 @@ from churnlens.operators import features as feat
 from churnlens.operators import payments as pay
 from churnlens.operators import sampling as sm
 from churnlens.operators import validation as va
-from churnlens.plans.common import tables, users
+from churnlens.plans.common import USER_TABLE_SQL, tables, users
 
 
 def user_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,3 +48,53 @@ def payment_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return sm.stratified_split(feat.labelled(users(spark, base_dir)))
+
+
+# Reference SQL (DuckDB dialect) for the payment-log and score checks.
+INFER_MERCHANT_FLAG_SQL = "WITH " + USER_TABLE_SQL + """
+SELECT txn_id, category,
+       CASE WHEN lower(category) LIKE '%p2p%' OR lower(category) LIKE '%transfer%'
+                 OR lower(category) LIKE '%send%' OR lower(category) LIKE '%peer%' THEN 0 ELSE 1 END
+       AS is_p2m_inferred
+FROM pay"""
+
+ORPHAN_PAYMENTS_SQL = "WITH " + USER_TABLE_SQL + """
+SELECT user_id, count(*) AS n_payments, min(txn_ts) AS first_txn_ts, max(txn_ts) AS last_txn_ts,
+       CAST(round(coalesce(sum(dval), 0), 2) AS DOUBLE) AS total_value
+FROM pay WHERE user_id NOT IN (SELECT user_id FROM accounts) GROUP BY user_id"""
+
+PAYMENT_LOG_DEDUP_SQL = """
+WITH c AS (SELECT txn_id, count(*) AS n_copies FROM payments GROUP BY txn_id),
+f AS (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY received_at) AS arrival FROM payments)
+SELECT f.txn_id, user_id, day, category, value, is_p2m, archetype, txn_ts, received_at, n_copies
+FROM f JOIN c USING (txn_id) WHERE arrival = 1"""
+
+PAYMENT_LOG_INGEST_SQL = "WITH " + USER_TABLE_SQL + """,
+arch AS (SELECT user_id, arg_min(archetype, (-n, archetype)) AS archetype
+         FROM (SELECT user_id, archetype, count(*) AS n FROM pay WHERE archetype IS NOT NULL GROUP BY 1, 2)
+         GROUP BY user_id)
+SELECT f.user_id, txn_d7, value_d7, txn_d14, value_d14,
+       CASE WHEN first_p2m_day < 14 THEN 1 ELSE 0 END AS has_first_p2m_d14, first_p2m_day,
+       cat_diversity, p2m_ratio, total_txn, total_value,
+       coalesce(a.archetype, 'Unknown') AS archetype, 'Unknown' AS age_group, 1 AS city_tier, 0 AS churned
+FROM feat f LEFT JOIN arch a USING (user_id)"""
+
+VALIDATE_SCORES_SQL = """
+WITH ms AS (SELECT DISTINCT ON (model, user_id) * FROM model_scores),
+us AS (SELECT DISTINCT ON (user_id) * FROM uplift_scores),
+m AS (SELECT count(*) FILTER (WHERE churn_prob IS NULL OR isnan(churn_prob) OR churn_prob < 0 OR churn_prob > 1) AS v,
+             count(*) AS n FROM ms),
+u AS (SELECT count(*) FILTER (WHERE p0 IS NULL OR isnan(p0) OR p0 < 0 OR p0 > 1) AS v0,
+             count(*) FILTER (WHERE p1 IS NULL OR isnan(p1) OR p1 < 0 OR p1 > 1) AS v1,
+             count(*) FILTER (WHERE p0 IS NULL OR isnan(p0) OR p0 < 0 OR p0 > 1
+                                 OR p1 IS NULL OR isnan(p1) OR p1 < 0 OR p1 > 1) AS vs,
+             count(*) AS n FROM us)
+SELECT 'churn_prob_range' AS rule, 'model_scores' AS table_name, v AS n_violations, n AS n_rows FROM m
+UNION ALL SELECT 'p0_range', 'uplift_scores', v0, n FROM u
+UNION ALL SELECT 'p1_range', 'uplift_scores', v1, n FROM u
+UNION ALL SELECT 'segment_domain', 'uplift_scores', vs, n FROM u"""
+
+CATEGORY_DAY_TOTALS_SQL = "WITH " + USER_TABLE_SQL + """
+SELECT category, CAST(txn_ts AT TIME ZONE 'UTC' AS DATE) AS txn_date, count(*) AS n_payments,
+       CAST(round(coalesce(sum(dval), 0), 2) AS DOUBLE) AS total_value, count(DISTINCT user_id) AS n_users
+FROM pay GROUP BY 1, 2"""

@@ -21,6 +21,10 @@ def duck(sql: str, base_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and getattr(v, "ndim", 0) > 0:
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
     if isinstance(v, float) and math.isnan(v):
         return None
     try:
@@ -28,6 +32,17 @@ def _norm(v):
             return None
     except (TypeError, ValueError):
         pass
+    import datetime
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        if v.time() == datetime.time(0):
+            return v.date().isoformat()
+        return v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     if hasattr(v, "item"):
         v = v.item()
     return v
