@@ -26,6 +26,12 @@ def money(c: str | Column) -> Column:
     return finite(c).cast(MONEY)
 
 
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a column of short decimals (amounts, ratios, probabilities) computed
+    as a decimal, so that a mean exactly halfway rounds up as written."""
+    return F.avg(finite(c).cast("decimal(38,10)"))
+
+
 def round_half_up(c: str | Column, scale: int) -> Column:
     """Round half up at ``scale`` decimals and return a double.
 

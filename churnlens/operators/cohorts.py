@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.constants import DAY_CUTOFFS, TIER_LABELS
-from churnlens.functions.expressions import round_half_up
+from churnlens.functions.expressions import exact_mean, round_half_up
 from churnlens.functions.ordered import _join_on_keys, exact_quantiles, exact_quantiles_wide
 from churnlens.operators.features import labelled
 
@@ -81,9 +81,9 @@ def _group_breakdown(users: DataFrame, key: str, with_ltv: bool, rounded: bool =
     aggs = [F.count(F.lit(1)).alias("n_users"),
             r(F.avg("churned"), 4).alias("churn_rate"),
             r(F.avg("txn_d14"), 2).alias("avg_txn_d14"),
-            r(F.avg("p2m_ratio"), 4).alias("avg_p2m_ratio")]
+            r(exact_mean("p2m_ratio"), 4).cast("double").alias("avg_p2m_ratio")]
     if with_ltv:
-        aggs.append(r(F.avg("total_value"), 2).alias("avg_ltv"))
+        aggs.append(r(exact_mean("total_value"), 2).cast("double").alias("avg_ltv"))
     return lab.groupBy(key).agg(*aggs)
 
 

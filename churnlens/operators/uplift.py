@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnlens.constants import (
     DEFAULT_BUDGET, TREATED_SHARE, UPLIFT_THRESHOLD,
 )
-from churnlens.functions.expressions import round_half_up, unit_hash
+from churnlens.functions.expressions import exact_mean, round_half_up, unit_hash
 
 
 def segment_of(p0, p1, threshold: float = UPLIFT_THRESHOLD) -> F.Column:
@@ -36,8 +36,8 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
     """Size, share and mean uplift and arm probabilities per segment, highest uplift
     first. The share's denominator is a window over the (at most four) segment rows."""
     agg = segmented.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("n_users"), F.avg("uplift").alias("__u"),
-        F.avg("p0").alias("__p0"), F.avg("p1").alias("__p1"))
+        F.count(F.lit(1)).alias("n_users"), exact_mean("uplift").alias("__u"),
+        exact_mean("p0").alias("__p0"), exact_mean("p1").alias("__p1"))
     total = F.sum("n_users").over(Window.partitionBy())
     return (agg.select(
         "segment", "n_users",
