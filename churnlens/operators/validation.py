@@ -179,11 +179,7 @@ def user_upload_ingest(raw: DataFrame) -> DataFrame:
     single = ok.groupBy("user_id").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") == 1)
     acc = ok.join(single.select("user_id"), "user_id", "left_semi")
     if "total_txn" in present and "total_value" in present:
-        flag = acc.agg(F.coalesce(F.bool_and(F.col("total_txn") == 0), F.lit(False)).alias("__backfill"))
-        acc = acc.crossJoin(F.broadcast(flag)).withColumns({
-            "total_txn": F.when(F.col("__backfill"), F.col("txn_d14")).otherwise(F.col("total_txn")),
-            "total_value": F.when(F.col("__backfill"), F.col("value_d14")).otherwise(F.col("total_value")),
-        }).drop("__backfill")
+        acc = backfill_totals(acc)
     return acc.select(*present)
 
 
@@ -248,3 +244,42 @@ def user_table_checks(users: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_violations"))
             .select(F.lit("duplicate_key").alias("rule"), F.lit("user_id").alias("column"), "n_violations"))
     return long.unionByName(dups)
+
+
+OPTIONAL_DEFAULTS = {"archetype": "Unknown", "age_group": "Unknown", "total_txn": "0", "total_value": "0"}
+
+
+def fill_optional_columns(raw: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add absent optional columns (cohorts 'Unknown', totals 0) with one warning
+    each; nulls in present columns stay."""
+    out, warnings = raw, []
+    for c, v in OPTIONAL_DEFAULTS.items():
+        if c not in raw.columns:
+            out = out.withColumn(c, F.lit(v))
+            warnings.append(f"{c} absent: filled with {v!r}")
+    return out, warnings
+
+
+def duplicate_users(typed: DataFrame) -> DataFrame:
+    """User ids that occur on more than one row, with their row count."""
+    return (typed.where(F.col("user_id").isNotNull()).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1))
+
+
+def null_profile(typed: DataFrame) -> DataFrame:
+    """Every column holding a null (or NaN in a float column), with its count."""
+    cols = [c for c in typed.columns if not c.startswith("__")]
+    wide = typed.agg(*[F.count_if(_is_missing(c) if c in UPLOAD_COLUMNS else F.col(c).isNull()).alias(c)
+                       for c in cols])
+    long = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("n_missing")) for c in cols])).alias("r"))
+    return long.select("r.*").where(F.col("n_missing") > 0)
+
+
+def backfill_totals(users: DataFrame) -> DataFrame:
+    """If every ``total_txn`` is 0, take both totals from the 14-day values."""
+    flag = users.agg(F.coalesce(F.bool_and(F.col("total_txn") == 0), F.lit(False)).alias("__all_zero"))
+    return (users.crossJoin(F.broadcast(flag)).withColumns({
+        "total_txn": F.when(F.col("__all_zero"), F.col("txn_d14")).otherwise(F.col("total_txn")),
+        "total_value": F.when(F.col("__all_zero"), F.col("value_d14")).otherwise(F.col("total_value")),
+    }).drop("__all_zero"))

@@ -220,3 +220,18 @@ def uplift_targeting_run(spark: SparkSession, base_dir: str, out_dir: str | None
     segment_summary(seg).write.parquet(f"{root}/segment_summary")
     targeting_roi_table(seg, scen).write.parquet(f"{root}/targeting_roi")
     return seg
+
+
+def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balanced row weights n / (2 x class size) of the labelled users."""
+    lab = labelled(users(spark, base_dir)).select("user_id", "churned")
+    return cm.balanced_weights(lab)
+
+
+def t_learner_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's retention probability under the offer (p1) and without it (p0)
+    from the two per-arm models."""
+    u, _rows, m1, m0 = uplift_models(spark, base_dir)
+    p1 = cm.churn_probability(m1, u, "p1").select("user_id", "p1")
+    p0 = cm.churn_probability(m0, u, "p0").select("user_id", "p0")
+    return p0.join(p1, "user_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators import features as feat
 from churnlens.operators import payments as pay
@@ -98,3 +99,46 @@ CATEGORY_DAY_TOTALS_SQL = "WITH " + USER_TABLE_SQL + """
 SELECT category, CAST(txn_ts AT TIME ZONE 'UTC' AS DATE) AS txn_date, count(*) AS n_payments,
        CAST(round(coalesce(sum(dval), 0), 2) AS DOUBLE) AS total_value, count(DISTINCT user_id) AS n_users
 FROM pay GROUP BY 1, 2"""
+
+
+def scan_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every wallet table read through its declared schema: rows and columns."""
+    from churnlens.sources.tables import SCHEMAS, load
+    rows = None
+    for name in SCHEMAS:
+        df = load(spark, base_dir, name)
+        part = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
+def fill_optional_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    (raw,) = tables(spark, base_dir, "user_uploads")
+    filled, _warnings = va.fill_optional_columns(raw)
+    return filled
+
+
+def coerce_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw user file trimmed and cast by column name."""
+    (raw,) = tables(spark, base_dir, "user_uploads")
+    typed = va.typed_snapshot(raw)
+    return typed.select(*[c for c in typed.columns if not c.startswith("__")])
+
+
+def duplicate_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    (raw,) = tables(spark, base_dir, "user_uploads")
+    return va.duplicate_users(va.typed_snapshot(raw))
+
+
+def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    (raw,) = tables(spark, base_dir, "user_uploads")
+    typed = va.typed_snapshot(raw)
+    return va.null_profile(typed.select(*[c for c in typed.columns if not c.startswith("__")]))
+
+
+def backfill_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed user file with totals taken from the 14-day values when every
+    total is zero."""
+    typed = coerce_types(spark, base_dir)
+    return va.backfill_totals(typed)
