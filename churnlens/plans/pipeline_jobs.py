@@ -23,11 +23,11 @@ EXPORT_COLUMNS = [("user_id", "bigint"), ("archetype", "string"), ("city_tier",
                   ("txn_d14", "bigint"), ("has_first_p2m_d14", "int"), ("cat_diversity", "bigint"),
                   ("churn_prob", "double"), ("p0", "double"), ("p1", "double"), ("uplift", "double"),
                   ("segment", "string")]
-# CSV options that keep text exactly as stored (no trimming) and keep nulls apart
-# from empty strings.
+# CSV options that keep text exactly as stored (no trimming). Nulls are written as
+# the conventional marker \N so that they stay apart from empty strings.
+NULL_MARKER = "\\N"
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "nullValue": "", "emptyValue": "\"\"", "escapeQuotes": "true", "multiLine": "true",
-               "encoding": "UTF-8"}
+               "escapeQuotes": "true", "multiLine": "true", "encoding": "UTF-8", "nullValue": NULL_MARKER}
 
 
 def _manifest(spark: SparkSession, rows: list[tuple[str, int, str]]) -> DataFrame:
