@@ -12,7 +12,7 @@ also combined map-side before their own shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.constants import P2P_WORDS
@@ -27,10 +27,15 @@ def first_arrival(columns: list[str]) -> F.Column:
 
 
 def distinct_payments(payments: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``txn_id``: the requested columns of its first arrival."""
+    """One row per ``txn_id``: the requested columns of its first arrival.
+
+    A window keyed by payment id and ordered by arrival; Spark keeps only the first
+    row of each id within every task before the shuffle."""
     cols = [c for c in (columns or PAYMENT_COLUMNS) if c != "txn_id"]
-    return (payments.groupBy("txn_id").agg(first_arrival(cols).alias("__p"))
-            .select("txn_id", *[F.col(f"__p.{c}").alias(c) for c in cols]))
+    w = Window.partitionBy("txn_id").orderBy("received_at")
+    return (payments.select("txn_id", "received_at", *cols)
+            .withColumn("__arrival", F.row_number().over(w))
+            .where(F.col("__arrival") == 1).select("txn_id", *cols))
 
 
 def payment_log_dedup(payments: DataFrame) -> DataFrame:

@@ -12,10 +12,20 @@ def tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [load(spark, base_dir, n) for n in names]
 
 
-def users(spark: SparkSession, base_dir: str, with_first_day: bool = False) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a shared input once to the checkpoint folder and cut its lineage.
+
+    Jobs fan out from the user table (several aggregates, quantiles, joins); without
+    the cut each branch would recompute the payment rollup."""
+    return df.checkpoint(eager=True)
+
+
+def users(spark: SparkSession, base_dir: str, with_first_day: bool = False,
+          materialized: bool = True) -> DataFrame:
     """The user table built from ``accounts`` and ``payments``."""
     accounts, payments = tables(spark, base_dir, "accounts", "payments")
-    return feat.user_table(accounts, payments, with_first_day=with_first_day)
+    u = feat.user_table(accounts, payments, with_first_day=with_first_day)
+    return materialize(u) if materialized else u
 
 
 def labels(spark: SparkSession, base_dir: str) -> DataFrame:

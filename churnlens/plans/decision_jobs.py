@@ -13,7 +13,7 @@ from churnlens.operators import fairness as fa
 from churnlens.operators import strategy as st
 from churnlens.operators import uplift as up
 from churnlens.operators.features import labelled
-from churnlens.plans.common import USER_TABLE_SQL, labels, sql_round, tables, users
+from churnlens.plans.common import USER_TABLE_SQL, labels, materialize, sql_round, tables, users
 from churnlens.operators.experiment import z_sum_sq
 
 DEFAULT_SCENARIO = 101
@@ -103,7 +103,7 @@ def fairness_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled users with a valid boosted score and their protected attributes."""
     u = labelled(users(spark, base_dir)).select(
         "user_id", F.col("churned").alias("y"), "city_tier", "age_group", "archetype")
-    return u.join(boosted_scores(spark, base_dir), "user_id")
+    return materialize(u.join(boosted_scores(spark, base_dir), "user_id"))
 
 
 def fairness_group_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import evaluation as ev
-from churnlens.plans.common import USER_TABLE_SQL, labels, tables
+from churnlens.plans.common import USER_TABLE_SQL, labels, materialize, tables
 
 
 def evaluation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(model, user_id, churn_prob, y), written once: every metric branches from it."""
     (scores,) = tables(spark, base_dir, "model_scores")
-    return ev.evaluation_rows(labels(spark, base_dir), scores)
+    return materialize(ev.evaluation_rows(labels(spark, base_dir), scores))
 
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
