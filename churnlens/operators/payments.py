@@ -76,13 +76,15 @@ def fill_merchant_flag(payments: DataFrame) -> DataFrame:
 def orphan_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Wallets of the log with no account row: distinct payment count, first and last
     payment time and exact total value."""
+    # Roll up per wallet first (combined map-side), then anti-join one row per
+    # wallet: a wallet holding much of the log never meets the join as raw rows.
     pays = distinct_payments(payments, ["txn_id", "user_id", "value", "txn_ts"])
-    orphans = pays.join(accounts.select("user_id"), "user_id", "left_anti")
-    return (orphans.groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("n_payments"),
-                 F.min("txn_ts").alias("first_txn_ts"),
-                 F.max("txn_ts").alias("last_txn_ts"),
-                 F.coalesce(F.sum(money("value")), F.lit(0).cast(MONEY)).alias("__v"))
+    per_user = (pays.groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("n_payments"),
+                     F.min("txn_ts").alias("first_txn_ts"),
+                     F.max("txn_ts").alias("last_txn_ts"),
+                     F.coalesce(F.sum(money("value")), F.lit(0).cast(MONEY)).alias("__v")))
+    return (per_user.join(accounts.select("user_id"), "user_id", "left_anti")
             .select("user_id", "n_payments", "first_txn_ts", "last_txn_ts",
                     round_half_up("__v", 2).alias("total_value")))
 

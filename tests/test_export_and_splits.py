@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import sampling as sm
 from churnlens.operators import uplift as up
-from churnlens.plans.pipeline_jobs import EXPORT_COLUMNS, export_segments
+from churnlens.plans.batch_jobs import EXPORT_COLUMNS, export_segments
 
 
 def test_export_round_trip_keeps_text_exactly(spark):
