@@ -107,7 +107,8 @@ class BoostedFit:
 
 
 def fit_boosted_churn(train: DataFrame, validation: DataFrame, cfg: BoostedConfig = BoostedConfig(),
-                      label: str = "churned", features: list[str] | None = None) -> BoostedFit:
+                      label: str = "churned", features: list[str] | None = None,
+                      balanced: bool = True, depth: int | None = None) -> BoostedFit:
     """Weighted boosted trees that stop after ``patience`` rounds without a lower
     (unweighted) validation log loss, capped at ``max_trees``.
 
@@ -116,20 +117,29 @@ def fit_boosted_churn(train: DataFrame, validation: DataFrame, cfg: BoostedConfi
     refitted at the best length; with the same seed the refit reproduces the same
     leading trees. Validation rows are never used for fitting."""
     stages = feature_stages(features)
-    tr = balanced_weights(featurize(train, features), label).select(label, "weight", "features").cache()
+    tr = featurize(train, features)
+    tr = balanced_weights(tr, label) if balanced else tr.withColumn("weight", F.lit(1.0))
+    tr = tr.select(label, "weight", "features").cache()
     va = featurize(validation, features).select(label, F.lit(1.0).alias("weight"), "features").cache()
     lengths = [min(cfg.first_chunk, cfg.max_trees), cfg.max_trees]
+    if va.isEmpty():
+        # Too few rows to hold any out: one fit of the first chunk on what there is.
+        n = lengths[0]
+        model = _gbt(cfg, n, label, "weight", depth).fit(tr)
+        tr.unpersist()
+        va.unpersist()
+        return BoostedFit(PipelineModel(stages=stages + [model]), n, False, [])
     losses: list[float] = []
     best, stopped = 1, False
     model = None
     for n in dict.fromkeys(lengths):
-        model = _gbt(cfg, n, label, "weight").fit(tr)
+        model = _gbt(cfg, n, label, "weight", depth).fit(tr)
         losses = list(model.evaluateEachIteration(va))
         best, stopped = patience_stop(losses, cfg.patience)
         if stopped:
             break
     if best != model.getNumTrees:
-        model = _gbt(cfg, best, label, "weight").fit(tr)
+        model = _gbt(cfg, best, label, "weight", depth).fit(tr)
     tr.unpersist()
     va.unpersist()
     return BoostedFit(PipelineModel(stages=stages + [model]), best, stopped, losses)

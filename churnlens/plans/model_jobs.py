@@ -175,7 +175,9 @@ UPLIFT_DEPTH = 4
 
 def uplift_models(spark: SparkSession, base_dir: str, n_trees: int = UPLIFT_TREES, balanced: bool = False):
     """Fit the treated and control retention models on observed outcomes (retained
-    0 or 1), eight numeric features with nulls as 0. Both fits run concurrently."""
+    0 or 1), eight numeric features with nulls as 0, each with at most ``n_trees``
+    rounds and patience-based early stopping on a stratified validation part of its
+    own arm. Both fits run concurrently."""
     from concurrent.futures import ThreadPoolExecutor
 
     from churnlens.plans.common import tables
@@ -188,11 +190,16 @@ def uplift_models(spark: SparkSession, base_dir: str, n_trees: int = UPLIFT_TREE
     o = (outcomes.where(F.col("retained").isin(0, 1)).dropDuplicates(["user_id"])
          .select("user_id", "treatment", "retained"))
     rows = u.join(o, "user_id").checkpoint(eager=True)
-    cfg = cm.BoostedConfig()
+    cfg = cm.BoostedConfig(max_trees=n_trees, first_chunk=min(100, n_trees))
 
     def fit(arm):
-        return cm.fit_boosted_fixed(rows.where(F.col("treatment") == arm), n_trees, cfg, label="retained",
-                                    features=BASE_NUMERIC_FEATURES, balanced=balanced, depth=UPLIFT_DEPTH)
+        arm_rows = rows.where(F.col("treatment") == arm)
+        parts = stratified_split(arm_rows, test_share=0.0, validation_share=0.15, salt=f"uplift-{arm}",
+                                 label="retained")
+        arm_rows = arm_rows.join(parts.select("user_id", "split"), "user_id")
+        return cm.fit_boosted_churn(arm_rows.where(F.col("split") == "train"),
+                                    arm_rows.where(F.col("split") == "validation"), cfg, label="retained",
+                                    features=BASE_NUMERIC_FEATURES, balanced=balanced, depth=UPLIFT_DEPTH).model
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         m1, m0 = pool.map(fit, [1, 0])
