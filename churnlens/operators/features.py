@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.constants import (
-    BASE_NUMERIC_FEATURES, DERIVED_FEATURES, EARLY_WINDOW_DAYS, MODEL_FEATURES, NEVER_DAY,
+    DERIVED_FEATURES, EARLY_WINDOW_DAYS, MODEL_FEATURES, NEVER_DAY,
     UNKNOWN, USER_FEATURE_COLUMNS,
 )
-from churnlens.functions.expressions import MONEY, money, round_half_up, safe_div
+from churnlens.functions.expressions import MONEY, money, round_half_up
 from churnlens.operators.payments import distinct_payments
 
 USER_TABLE_COLUMNS = (["user_id", "city_tier", "age_group", "archetype", "churned"]
@@ -254,5 +254,5 @@ def model_feature_frame(users: DataFrame, keep: list[str] | None = None) -> Data
 __all__ = [
     "user_features", "horizon_user_features", "user_table", "user_labels", "labelled",
     "payment_log_users", "early_window_features", "training_table", "select_features",
-    "model_feature_frame", "BASE_NUMERIC_FEATURES", "USER_TABLE_COLUMNS", "with_empty_features",
+    "model_feature_frame", "USER_TABLE_COLUMNS", "with_empty_features",
 ]

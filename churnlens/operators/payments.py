@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.constants import P2P_WORDS
-from churnlens.functions.expressions import MONEY, finite, money, round_half_up
+from churnlens.functions.expressions import MONEY, money, round_half_up
 
 PAYMENT_COLUMNS = ["txn_id", "user_id", "day", "category", "value", "is_p2m", "archetype", "txn_ts"]
 
@@ -137,5 +137,5 @@ def category_day_totals(payments: DataFrame) -> DataFrame:
 __all__ = [
     "distinct_payments", "payment_log_dedup", "merchant_flag_from_category",
     "infer_merchant_flag", "fill_merchant_flag", "orphan_payments", "category_breakdown",
-    "category_slice", "category_day_totals", "finite",
+    "category_slice", "category_day_totals",
 ]

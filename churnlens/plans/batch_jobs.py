@@ -110,6 +110,8 @@ def payment_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     out = feat.payment_log_users(pay.fill_merchant_flag(payments))
     log.warning("log-only users get defaults: churned 0, city_tier 1, age_group 'Unknown', "
                 "archetype from the log or 'Unknown'")
+    counts = ingest_report(spark, base_dir).first()
+    log.info("payment log ingest: %d users, %d distinct payments", counts["n_users"], counts["n_payments"])
     return out
 
 

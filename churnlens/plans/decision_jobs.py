@@ -114,8 +114,15 @@ def fairness_disparity(spark: SparkSession, base_dir: str) -> DataFrame:
     return fa.fairness_disparity(fairness_rows(spark, base_dir))
 
 
-def fairness_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fa.fairness_verdict(fairness_rows(spark, base_dir))
+def fairness_verdict(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole audit: writes the group metrics and per-attribute disparity tables
+    and returns the one-row verdict."""
+    from churnlens.session import scratch_path
+    rows = fairness_rows(spark, base_dir)
+    root = out_dir or scratch_path(spark, "fairness-audit")
+    fa.fairness_group_metrics(rows).write.parquet(f"{root}/group_metrics")
+    fa.fairness_disparity(rows).write.parquet(f"{root}/disparity")
+    return fa.fairness_verdict(rows)
 
 
 # Explanations and risk.
@@ -188,11 +195,20 @@ def tier_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def strategy_recommendations(spark: SparkSession, base_dir: str, cv_auc=None,
-                             scenario_id: int = DEFAULT_SCENARIO) -> DataFrame:
+                             scenario_id: int = DEFAULT_SCENARIO, out_dir: str | None = None) -> DataFrame:
+    """The four ranked actions; the figures to watch after launch are written
+    beside them."""
+    from churnlens.session import scratch_path
     (scen,) = tables(spark, base_dir, "offer_scenarios")
-    auc = cv_auc if cv_auc is not None else measured_cv_auc(spark, base_dir)
-    return st.strategy_recommendations(users(spark, base_dir), segmented(spark, base_dir), scen, auc,
-                                       scenario_id)
+    auc = cv_auc if cv_auc is not None else measured_cv_auc(spark, base_dir).checkpoint(eager=True)
+    u, seg = users(spark, base_dir), segmented(spark, base_dir)
+    root = out_dir or scratch_path(spark, "strategy")
+    roi = up.targeting_roi(seg, scen).where(F.col("scenario_id") == scenario_id)
+    cost = st.campaign_economics(roi, auc).select("cost_per_retained")
+    st.watch_list(up.segment_summary(seg), auc, cost, u).write.parquet(f"{root}/watch_list")
+    recs = st.strategy_recommendations(u, seg, scen, auc, scenario_id)
+    recs.write.parquet(f"{root}/recommendations")
+    return spark.read.parquet(f"{root}/recommendations")
 
 
 def decision_summary(spark: SparkSession, base_dir: str, cv_auc=None, top_feature=None,
@@ -376,3 +392,64 @@ SELECT attribute, n_groups, """ + ", ".join(f"{sql_round(c, 4)} AS {n}" for c, n
        list_filter([CASE WHEN impact_ratio < 0.8 THEN 'impact_ratio' END, CASE WHEN tpr_gap > 0.1 THEN 'tpr_gap' END,
                     CASE WHEN cal > 0.1 THEN 'calibration' END], lambda x: x IS NOT NULL) AS flags
 FROM d"""
+
+COHORT_DETECTABLE_EFFECT_SQL = "WITH RECURSIVE " + USER_TABLE_SQL + f""",
+c AS (SELECT archetype AS cohort, count(*) AS n_users, 1 - avg(churned) AS baseline,
+             CAST(floor(count(*) / 2) AS BIGINT) AS s FROM labelled GROUP BY 1),
+b(cohort, n_users, baseline, s, i, lo, hi) AS (
+  SELECT cohort, n_users, baseline, s, 0, 0.001::DOUBLE, 0.5::DOUBLE FROM c
+  UNION ALL
+  SELECT cohort, n_users, baseline, s, i + 1,
+         CASE WHEN {_n_per_arm_sql("baseline", "((lo + hi) / 2)")} <= s THEN lo ELSE (lo + hi) / 2 END,
+         CASE WHEN {_n_per_arm_sql("baseline", "((lo + hi) / 2)")} <= s THEN (lo + hi) / 2 ELSE hi END
+  FROM b WHERE i < 50)
+SELECT cohort, n_users, baseline, s AS sample_per_arm, {sql_round("(lo + hi) / 2", 4)} AS detectable_effect
+FROM b WHERE i = 50"""
+
+SHAP_USER_EXPLANATION_SQL = """
+WITH o AS (SELECT * FROM (VALUES ('txn_d7', 1), ('value_d7', 2), ('txn_d14', 3), ('value_d14', 4),
+             ('first_p2m_day', 5), ('cat_diversity', 6), ('p2m_ratio', 7), ('city_tier', 8),
+             ('has_first_p2m_d14', 9), ('txn_d14_per_day', 10), ('value_d14_per_txn', 11),
+             ('txn_acceleration', 12), ('log_value_d7', 13), ('log_value_d14', 14)) t(feature, pos)),
+""" + BOOSTED_SQL.strip() + """
+SELECT f.user_id, f.feature, CAST(o.pos AS INTEGER) AS feature_pos, f.feature_value, f.shap_value, f.base_value
+FROM feature_attributions f LEFT JOIN o USING (feature)
+WHERE f.user_id IN (SELECT user_id FROM b WHERE churn_prob > 0.7)"""
+
+USER_RISK_PROFILE_SQL = "WITH " + USER_TABLE_SQL + "," + SEGMENTS_SQL + "," + BOOSTED_SQL + """
+SELECT u.user_id, b.churn_prob,
+       CASE WHEN b.churn_prob IS NULL THEN NULL WHEN b.churn_prob > 0.7 THEN 'high'
+            WHEN b.churn_prob > 0.4 THEN 'medium' ELSE 'low' END AS risk_band,
+       s.segment, u.archetype, u.city_tier, u.txn_d7, u.txn_d14, u.value_d14, u.first_p2m_day, u.cat_diversity,
+       u.p2m_ratio
+FROM users u JOIN seg s USING (user_id) LEFT JOIN b USING (user_id) WHERE s.segment = 'Persuadable'"""
+
+_STORED_AUC_SQL = """
+lab AS (SELECT user_id, churned AS y FROM labelled),
+ev AS (SELECT b.churn_prob, lab.y FROM b JOIN lab USING (user_id)),
+h AS (SELECT churn_prob, sum(y) AS pos, sum(1 - y) AS neg FROM ev GROUP BY 1),
+r AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY churn_prob ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb FROM h),
+auc AS (SELECT round(sum(pos * (nb + neg / 2.0)) / (sum(pos) * sum(neg)), 4) AS cv_auc FROM r)"""
+
+CAMPAIGN_ECONOMICS_SQL = "WITH " + USER_TABLE_SQL + "," + BOOSTED_SQL + "," + _STORED_AUC_SQL + "," + \
+    SEGMENTS_SQL + """,
+cnt AS (SELECT count(*) FILTER (WHERE segment = 'Persuadable') AS p FROM seg),
+sc AS (SELECT scenario_id, response_rate, offer_cost,
+              CAST(floor(coalesce(budget, 30000.0) / offer_cost) AS BIGINT) AS n_offers FROM offer_scenarios),
+tr AS (SELECT sc.*, least(n_offers, p) AS targeted_reach,
+              CAST(floor(least(n_offers, p) * response_rate) AS BIGINT) AS targeted_retained FROM sc, cnt)
+SELECT scenario_id, targeted_reach, targeted_retained, offer_cost * targeted_reach AS spend,
+       CAST(floor(offer_cost * targeted_reach / greatest(targeted_retained, 1)) AS DOUBLE) AS cost_per_retained,
+       CASE WHEN (SELECT cv_auc FROM auc) > 0.8 THEN 'High' ELSE 'Medium' END AS confidence
+FROM tr"""
+
+FAIRNESS_VERDICT_SQL = FAIRNESS_DISPARITY_SQL.replace("\nSELECT attribute, n_groups, ", ",\nfl AS (SELECT attribute, n_groups, ", 1) + """),
+ov AS (SELECT count(*) AS n_users, avg(y) AS rate FROM ev),
+oh AS (SELECT churn_prob, sum(y) AS pos, sum(1 - y) AS neg FROM ev GROUP BY 1),
+orr AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY churn_prob ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb FROM oh),
+oa AS (SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN round(sum(pos * (nb + neg / 2.0)) / (sum(pos) * sum(neg)), 4) END AS auc FROM orr)
+SELECT n_users, """ + sql_round("rate", 4) + """ AS churn_rate, auc,
+       CAST((SELECT coalesce(sum(len(flags)), 0) FROM fl) AS INTEGER) AS n_flags,
+       (SELECT coalesce(sum(len(flags)), 0) FROM fl) = 0 AS passed,
+       ['city_tier', 'age_group', 'archetype'] AS attributes
+FROM ov, oa"""

@@ -124,3 +124,26 @@ UNION ALL SELECT model, 'accuracy', NULL, NULL, acc, n FROM f
 UNION ALL SELECT model, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
 UNION ALL SELECT model, 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r1 * s1) / n,
                  (f0 * s0 + f1 * s1) / n, n FROM f"""
+
+DELONG_COVARIANCE_SQL = EVALUATION_ROWS_SQL + """,
+both_ AS (SELECT user_id FROM ev WHERE model IN ('boosted', 'logistic') GROUP BY 1 HAVING count(DISTINCT model) = 2),
+e2 AS (SELECT * FROM ev WHERE user_id IN (SELECT user_id FROM both_) AND model IN ('boosted', 'logistic')),
+h2 AS (SELECT model, churn_prob, sum(y) AS pos, sum(1 - y) AS neg FROM e2 GROUP BY 1, 2),
+r2 AS (SELECT *, coalesce(sum(pos) OVER w, 0) AS pb, coalesce(sum(neg) OVER w, 0) AS nb FROM h2
+       WINDOW w AS (PARTITION BY model ORDER BY churn_prob ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+t2 AS (SELECT model, sum(y) AS m, sum(1 - y) AS n FROM e2 GROUP BY 1),
+pl AS (SELECT e2.user_id, e2.model, e2.y,
+              CASE WHEN e2.y = 1 THEN (nb + neg / 2.0) / t2.n ELSE 1 - (pb + pos / 2.0) / t2.m END AS v
+       FROM e2 JOIN r2 USING (model, churn_prob) JOIN t2 USING (model)),
+wide AS (SELECT user_id, any_value(y) AS y, max(v) FILTER (WHERE model = 'boosted') AS a,
+                max(v) FILTER (WHERE model = 'logistic') AS b FROM pl GROUP BY 1),
+c AS (SELECT y, count(*) AS n, avg(a) AS ma, avg(b) AS mb, var_samp(a) AS saa, var_samp(b) AS sbb,
+             covar_samp(a, b) AS sab FROM wide GROUP BY y),
+p AS (SELECT max(ma) FILTER (WHERE y = 1) AS auc_a, max(mb) FILTER (WHERE y = 1) AS auc_b,
+             max(saa / n) FILTER (WHERE y = 1) + max(saa / n) FILTER (WHERE y = 0) AS caa,
+             max(sbb / n) FILTER (WHERE y = 1) + max(sbb / n) FILTER (WHERE y = 0) AS cbb,
+             max(sab / n) FILTER (WHERE y = 1) + max(sab / n) FILTER (WHERE y = 0) AS cab FROM c)
+SELECT 'boosted' AS model_k, 'boosted' AS model_l, auc_a AS auc_k, auc_a AS auc_l, caa AS covariance FROM p
+UNION ALL SELECT 'boosted', 'logistic', auc_a, auc_b, cab FROM p
+UNION ALL SELECT 'logistic', 'boosted', auc_b, auc_a, cab FROM p
+UNION ALL SELECT 'logistic', 'logistic', auc_b, auc_b, cbb FROM p"""

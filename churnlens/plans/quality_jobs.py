@@ -142,3 +142,66 @@ def backfill_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     total is zero."""
     typed = coerce_types(spark, base_dir)
     return va.backfill_totals(typed)
+
+
+def _upload_typed_sql() -> str:
+    ws = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+    ints = ["user_id", "city_tier", "txn_d7", "txn_d14", "has_first_p2m_d14", "first_p2m_day", "cat_diversity",
+            "churned", "total_txn"]
+    floats = ["value_d7", "value_d14", "p2m_ratio", "total_value"]
+    texts = ["archetype", "age_group"]
+    cols = ints + floats + texts
+    trimmed = ", ".join(f"nullif(trim({c}, {ws}), '') AS t_{c}" for c in cols)
+
+    def as_int(c):
+        d = f"TRY_CAST(t_{c} AS DOUBLE)"
+        return (f"CASE WHEN lower(t_{c}) = 'true' THEN 1 WHEN lower(t_{c}) = 'false' THEN 0 "
+                f"WHEN {d} IS NOT NULL AND isfinite({d}) AND abs({d}) < 9.2e18 THEN CAST(trunc({d}) AS BIGINT) END")
+    typed = ", ".join([f"{as_int(c)} AS {c}" for c in ints] + [f"TRY_CAST(t_{c} AS DOUBLE) AS {c}" for c in floats]
+                      + [f"t_{c} AS {c}" for c in texts] + [f"t_{c}" for c in ints + floats])
+    return f"raw AS (SELECT {trimmed} FROM user_uploads), typed AS (SELECT {typed} FROM raw)"
+
+
+UPLOAD_INT_COLUMNS = ["user_id", "city_tier", "txn_d7", "txn_d14", "has_first_p2m_d14", "first_p2m_day",
+                      "cat_diversity", "churned", "total_txn"]
+UPLOAD_FLOAT_COLUMNS = ["value_d7", "value_d14", "p2m_ratio", "total_value"]
+UPLOAD_ALL_COLUMNS = ["user_id", "archetype", "city_tier", "age_group", "txn_d7", "value_d7", "txn_d14",
+                      "value_d14", "has_first_p2m_d14", "first_p2m_day", "cat_diversity", "p2m_ratio", "churned",
+                      "total_txn", "total_value"]
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in UPLOAD_FLOAT_COLUMNS else f"{c} IS NULL"
+
+
+def _violation_sql() -> str:
+    parts = [f"(t_{c} IS NOT NULL AND {c} IS NULL)" for c in UPLOAD_INT_COLUMNS + UPLOAD_FLOAT_COLUMNS]
+    parts += ["coalesce(churned NOT IN (0, 1), true)",
+              "coalesce(isnan(p2m_ratio) OR p2m_ratio < 0 OR p2m_ratio > 1, true)",
+              "coalesce(city_tier NOT IN (1, 2, 3), true)", "coalesce(txn_d14 < txn_d7, false)"]
+    parts += [_missing_sql(c) for c in UPLOAD_ALL_COLUMNS]
+    return " OR ".join(parts)
+
+
+USER_VALIDATION_REPORT_SQL = "WITH " + _upload_typed_sql() + """,
+ids AS (SELECT user_id, count(*) AS n FROM typed WHERE user_id IS NOT NULL GROUP BY 1),
+r AS (""" + "\nUNION ALL ".join(
+    [f"SELECT 2 AS o, 'cast' AS rule, '{c}' AS \"column\", count(*) FILTER (WHERE t_{c} IS NOT NULL AND {c} IS NULL) AS n_violations FROM typed"
+     for c in UPLOAD_INT_COLUMNS + UPLOAD_FLOAT_COLUMNS]
+    + ["SELECT 3, 'label_binary', 'churned', count(*) FILTER (WHERE coalesce(churned NOT IN (0, 1), true)) FROM typed",
+       "SELECT 4, 'ratio_range', 'p2m_ratio', count(*) FILTER (WHERE coalesce(isnan(p2m_ratio) OR p2m_ratio < 0 OR p2m_ratio > 1, true)) FROM typed",
+       "SELECT 5, 'tier_domain', 'city_tier', count(*) FILTER (WHERE coalesce(city_tier NOT IN (1, 2, 3), true)) FROM typed",
+       "SELECT 6, 'window_order', 'txn_d14', count(*) FILTER (WHERE coalesce(txn_d14 < txn_d7, false)) FROM typed",
+       "SELECT 7, 'duplicate_key', 'user_id', coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM ids"]
+    + [f"SELECT 8, 'null', '{c}', count(*) FILTER (WHERE {_missing_sql(c)}) FROM typed" for c in UPLOAD_ALL_COLUMNS]) + """)
+SELECT rule, "column", CAST(n_violations AS BIGINT) AS n_violations FROM r WHERE n_violations > 0"""
+
+USER_UPLOAD_INGEST_SQL = "WITH " + _upload_typed_sql() + f""",
+ok AS (SELECT DISTINCT {", ".join(UPLOAD_ALL_COLUMNS)} FROM typed WHERE NOT ({_violation_sql()})),
+single AS (SELECT * FROM ok WHERE user_id IN (SELECT user_id FROM ok GROUP BY 1 HAVING count(*) = 1)),
+flag AS (SELECT coalesce(bool_and(total_txn = 0), false) AS z FROM single)
+SELECT user_id, archetype, city_tier, age_group, txn_d7, value_d7, txn_d14, value_d14, has_first_p2m_d14,
+       first_p2m_day, cat_diversity, p2m_ratio, churned,
+       CASE WHEN z THEN txn_d14 ELSE total_txn END AS total_txn,
+       CASE WHEN z THEN value_d14 ELSE total_value END AS total_value
+FROM single, flag"""
