@@ -67,6 +67,23 @@ def featurize(df: DataFrame, features: list[str] | None = None) -> DataFrame:
     return out
 
 
+ROWS_PER_PARTITION = 500_000
+
+
+def sized_for_fitting(df: DataFrame, concurrent: bool = False) -> DataFrame:
+    """Cache the fitting rows; for fits that run side by side (folds, arms), in about
+    one partition per ``ROWS_PER_PARTITION`` rows.
+
+    Boosting runs many small jobs per round. Concurrent fits of small tables spread
+    over every core only compete for the same cores; large tables still get one
+    partition per slice of rows."""
+    if not concurrent:
+        return df.cache()
+    n = df.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    return df.repartition(parts).cache()
+
+
 def balanced_weights(df: DataFrame, label: str = "churned", col: str = "weight") -> DataFrame:
     """Row weight n / (2 x size of the row's class) over the rows of ``df``."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("__class_n"))
@@ -108,7 +125,7 @@ class BoostedFit:
 
 def fit_boosted_churn(train: DataFrame, validation: DataFrame, cfg: BoostedConfig = BoostedConfig(),
                       label: str = "churned", features: list[str] | None = None,
-                      balanced: bool = True, depth: int | None = None) -> BoostedFit:
+                      balanced: bool = True, depth: int | None = None, concurrent: bool = False) -> BoostedFit:
     """Weighted boosted trees that stop after ``patience`` rounds without a lower
     (unweighted) validation log loss, capped at ``max_trees``.
 
@@ -119,8 +136,9 @@ def fit_boosted_churn(train: DataFrame, validation: DataFrame, cfg: BoostedConfi
     stages = feature_stages(features)
     tr = featurize(train, features)
     tr = balanced_weights(tr, label) if balanced else tr.withColumn("weight", F.lit(1.0))
-    tr = tr.select(label, "weight", "features").cache()
-    va = featurize(validation, features).select(label, F.lit(1.0).alias("weight"), "features").cache()
+    tr = sized_for_fitting(tr.select(label, "weight", "features"), concurrent)
+    va = sized_for_fitting(featurize(validation, features).select(label, F.lit(1.0).alias("weight"), "features"),
+                           concurrent)
     lengths = [min(cfg.first_chunk, cfg.max_trees), cfg.max_trees]
     if va.isEmpty():
         # Too few rows to hold any out: one fit of the first chunk on what there is.
@@ -147,12 +165,14 @@ def fit_boosted_churn(train: DataFrame, validation: DataFrame, cfg: BoostedConfi
 
 def fit_boosted_fixed(train: DataFrame, n_trees: int, cfg: BoostedConfig = BoostedConfig(),
                       label: str = "churned", features: list[str] | None = None,
-                      balanced: bool = True, depth: int | None = None) -> PipelineModel:
+                      balanced: bool = True, depth: int | None = None, concurrent: bool = False) -> PipelineModel:
     """Boosted trees with a fixed number of rounds (no early stopping)."""
     stages = feature_stages(features)
     tr = featurize(train, features)
     tr = balanced_weights(tr, label) if balanced else tr.withColumn("weight", F.lit(1.0))
-    model = _gbt(cfg, n_trees, label, "weight", depth).fit(tr.select(label, "weight", "features"))
+    tr = sized_for_fitting(tr.select(label, "weight", "features"), concurrent)
+    model = _gbt(cfg, n_trees, label, "weight", depth).fit(tr)
+    tr.unpersist()
     return PipelineModel(stages=stages + [model])
 
 
@@ -180,7 +200,7 @@ def cross_validate(rows: DataFrame, folds: DataFrame, n_trees: int, cfg: Boosted
     data = rows.join(folds.select("user_id", "fold"), "user_id").cache()
 
     def one(f: int) -> DataFrame:
-        model = fit_boosted_fixed(data.where(F.col("fold") != f), n_trees, cfg, label)
+        model = fit_boosted_fixed(data.where(F.col("fold") != f), n_trees, cfg, label, concurrent=True)
         held = churn_probability(model, data.where(F.col("fold") == f))
         ev = held.select(F.lit(f).alias("fold"), F.col(label).alias("y"), "churn_prob")
         # Materialise each fold's scores in the shared checkpoint folder, cutting the

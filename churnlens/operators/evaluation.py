@@ -224,7 +224,10 @@ def delong_covariance(rows: DataFrame, model_a: str = "boosted",
                       model_b: str = "logistic") -> DataFrame:
     """AUCs of two models on the same users and their DeLong covariance matrix, one
     row per ordered pair of models."""
-    pl = delong_placements(rows, model_a, model_b)
+    return _covariance_from_placements(delong_placements(rows, model_a, model_b), model_a, model_b)
+
+
+def _covariance_from_placements(pl: DataFrame, model_a: str, model_b: str) -> DataFrame:
     by_class = pl.groupBy("y").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("v_a").alias("m_a"), F.avg("v_b").alias("m_b"),
@@ -254,7 +257,7 @@ def delong_test(rows: DataFrame, model_a: str = "boosted", model_b: str = "logis
                 alpha: float = 0.05) -> DataFrame:
     """Two-sided DeLong test of AUC(model_a) = AUC(model_b) on the same users."""
     pl = delong_placements(rows, model_a, model_b)
-    cov = delong_covariance(rows, model_a, model_b)
+    cov = _covariance_from_placements(pl, model_a, model_b)
     wide = cov.agg(
         F.max(F.when(F.col("model_k") == model_a, F.col("auc_k"))).alias("auc1"),
         F.max(F.when(F.col("model_k") == model_b, F.col("auc_k"))).alias("auc2"),

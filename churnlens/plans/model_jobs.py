@@ -199,7 +199,8 @@ def uplift_models(spark: SparkSession, base_dir: str, n_trees: int = UPLIFT_TREE
         arm_rows = arm_rows.join(parts.select("user_id", "split"), "user_id")
         return cm.fit_boosted_churn(arm_rows.where(F.col("split") == "train"),
                                     arm_rows.where(F.col("split") == "validation"), cfg, label="retained",
-                                    features=BASE_NUMERIC_FEATURES, balanced=balanced, depth=UPLIFT_DEPTH).model
+                                    features=BASE_NUMERIC_FEATURES, balanced=balanced, depth=UPLIFT_DEPTH,
+                                    concurrent=True).model
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         m1, m0 = pool.map(fit, [1, 0])
