@@ -22,6 +22,19 @@ DEDUP_SCHEMA = ("txn_id long, user_id long, day int, category string, value doub
                 "archetype string, txn_ts timestamp, received_at timestamp, n_copies long")
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a provider.
+
+    The de-duplication state holds every payment id ever seen, because a copy may
+    arrive at any time; an on-disk store keeps executor memory flat as it grows."""
+    if not spark.conf.get(STATE_STORE_KEY, None):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def payment_stream(spark: SparkSession, log_dir: str, file_glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The payment log folder as a stream with the declared schema, files in
@@ -49,6 +62,7 @@ def dedup_log(spark: SparkSession, out_dir: str) -> ChangeLog:
 def run_dedup_stream(spark: SparkSession, log_dir: str, out_dir: str, file_glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the de-duplication stream; returns the streaming query."""
+    use_disk_state_store(spark)
     log = dedup_log(spark, out_dir)
     src = payment_stream(spark, log_dir, file_glob, max_files_per_trigger)
 
