@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from churnlens.constants import MODEL_FEATURES
 from churnlens.operators.features import early_window_sql, filled_feature_sql
+from churnlens.session import checkpoint
 
 FILLED_PREFIX = "__f_"
 
@@ -205,7 +206,7 @@ def cross_validate(rows: DataFrame, folds: DataFrame, n_trees: int, cfg: Boosted
         ev = held.select(F.lit(f).alias("fold"), F.col(label).alias("y"), "churn_prob")
         # Materialise each fold's scores in the shared checkpoint folder, cutting the
         # lineage back to the fold's model.
-        return ev.checkpoint(eager=True)
+        return checkpoint(ev)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         parts = list(pool.map(one, range(k)))

@@ -79,7 +79,8 @@ def typed_snapshot(raw: DataFrame) -> DataFrame:
     Every rule reads the typed cells several times; without this cut Catalyst
     inlines the trimming and casting into each use, and the generated code grows
     with the number of rules times columns."""
-    return typed_uploads(raw).checkpoint(eager=True)
+    from churnlens.session import checkpoint
+    return checkpoint(typed_uploads(raw))
 
 
 def _is_missing(c: str) -> Column:

@@ -54,7 +54,7 @@ def cohort_report(spark: SparkSession, base_dir: str, out_dir: str | None = None
     and age-group breakdowns, from one snapshot of the user table. Returns a manifest
     of the written tables."""
     root = out_dir or scratch_path(spark, "cohort-report")
-    u = users(spark, base_dir, with_first_day=True).checkpoint(eager=True)
+    u = users(spark, base_dir, with_first_day=True)
     (payments,) = tables(spark, base_dir, "payments")
     parts = {
         "retention_curve": cohorts.retention_curve(u),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import features as feat
+from churnlens.session import checkpoint
 from churnlens.sources.tables import load
 
 
@@ -17,7 +18,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Jobs fan out from the user table (several aggregates, quantiles, joins); without
     the cut each branch would recompute the payment rollup."""
-    return df.checkpoint(eager=True)
+    return checkpoint(df)
 
 
 def users(spark: SparkSession, base_dir: str, with_first_day: bool = False,

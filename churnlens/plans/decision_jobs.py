@@ -198,9 +198,9 @@ def strategy_recommendations(spark: SparkSession, base_dir: str, cv_auc=None,
                              scenario_id: int = DEFAULT_SCENARIO, out_dir: str | None = None) -> DataFrame:
     """The four ranked actions; the figures to watch after launch are written
     beside them."""
-    from churnlens.session import scratch_path
+    from churnlens.session import checkpoint, scratch_path
     (scen,) = tables(spark, base_dir, "offer_scenarios")
-    auc = cv_auc if cv_auc is not None else measured_cv_auc(spark, base_dir).checkpoint(eager=True)
+    auc = cv_auc if cv_auc is not None else checkpoint(measured_cv_auc(spark, base_dir))
     u, seg = users(spark, base_dir), segmented(spark, base_dir)
     root = out_dir or scratch_path(spark, "strategy")
     roi = up.targeting_roi(seg, scen).where(F.col("scenario_id") == scenario_id)

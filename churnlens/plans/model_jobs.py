@@ -24,7 +24,7 @@ from churnlens.operators.features import labelled, model_feature_frame
 from churnlens.operators.sampling import assign_folds, stratified_split
 from churnlens.operators.uplift import segment_of
 from churnlens.plans.common import users
-from churnlens.session import scratch_path
+from churnlens.session import checkpoint, scratch_path
 from churnlens.functions.expressions import round_half_up
 
 
@@ -43,7 +43,7 @@ _LOCK = threading.Lock()
 def user_table_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user table written once to the shared checkpoint folder, so that every
     model fit and score reads it without recomputing the payment rollup."""
-    return users(spark, base_dir).checkpoint(eager=True)
+    return users(spark, base_dir)
 
 
 def churn_fits(spark: SparkSession, base_dir: str, cfg: cm.BoostedConfig = cm.BoostedConfig()) -> ChurnFits:
@@ -53,7 +53,7 @@ def churn_fits(spark: SparkSession, base_dir: str, cfg: cm.BoostedConfig = cm.Bo
             return _FITS[key]
         u = user_table_snapshot(spark, base_dir)
         lab = labelled(u)
-        split = stratified_split(lab).checkpoint(eager=True)
+        split = checkpoint(stratified_split(lab))
         rows = lab.join(split.select("user_id", "split"), "user_id")
         boosted = cm.fit_boosted_churn(rows.where(F.col("split") == "train"),
                                        rows.where(F.col("split") == "validation"), cfg)
@@ -105,7 +105,7 @@ def cross_validate(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     lab = labelled(f.users)
     train_users = lab.join(f.split.where(F.col("split") != "test").select("user_id"), "user_id", "left_semi")
     folds = assign_folds(train_users, k)
-    result = cm.cross_validate(train_users, folds, f.boosted.n_trees, k=k).checkpoint(eager=True)
+    result = checkpoint(cm.cross_validate(train_users, folds, f.boosted.n_trees, k=k))
     with _LOCK:
         _FITS[key] = result
     return result
@@ -189,7 +189,7 @@ def uplift_models(spark: SparkSession, base_dir: str, n_trees: int = UPLIFT_TREE
     u = user_table_snapshot(spark, base_dir)
     o = (outcomes.where(F.col("retained").isin(0, 1)).dropDuplicates(["user_id"])
          .select("user_id", "treatment", "retained"))
-    rows = u.join(o, "user_id").checkpoint(eager=True)
+    rows = checkpoint(u.join(o, "user_id"))
     cfg = cm.BoostedConfig(max_trees=n_trees, first_chunk=min(100, n_trees))
 
     def fit(arm):

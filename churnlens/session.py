@@ -51,22 +51,35 @@ def build_session(master: str | None = None, app_name: str = "churnlens",
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str | None = None) -> str:
-    """Return the cluster's shared checkpoint folder, creating a local one only if unset.
+    """Return the session's shared checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
-    A local fallback is only made for single-machine sessions such as tests.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is; if
+    the context has no checkpoint folder yet it is taken from that setting. Only a
+    single-machine session without one gets a local folder (as in tests).
     """
+    sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return current
+    current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     root = fallback_root or tempfile.mkdtemp(prefix="churnlens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
+def checkpoint(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for job outputs."""
     root = ensure_checkpoint_dir(spark).rstrip("/")

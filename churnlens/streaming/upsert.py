@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators.features import PARTIAL_COLUMNS, combine_partials, finish_rollup, rollup_partials
 from churnlens.operators.payments import PAYMENT_COLUMNS, distinct_payments
+from churnlens.session import checkpoint
 from churnlens.streaming.aggregates import PARTIALS_SCHEMA
 from churnlens.streaming.changelog import ChangeLog
 
@@ -46,7 +47,7 @@ class UserFeatureStore:
         if last is not None and batch <= last:
             return False
         canon = distinct_payments(received, PAYMENT_COLUMNS)
-        new = canon.join(self.seen.read(batch).select("txn_id"), "txn_id", "left_anti").checkpoint(eager=True)
+        new = checkpoint(canon.join(self.seen.read(batch).select("txn_id"), "txn_id", "left_anti"))
         deltas = new.groupBy("user_id").agg(*rollup_partials())
         old = self.partials.latest(["user_id"], batch).join(deltas.select("user_id"), "user_id", "left_semi")
         a = deltas.select("user_id", *[F.col(c).alias(f"d_{c}") for c in PARTIAL_COLUMNS])
