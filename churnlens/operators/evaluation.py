@@ -85,8 +85,8 @@ def roc_curve(rows: DataFrame) -> DataFrame:
     tot = class_totals(rows)
     pts = _join_on_keys(ranked, tot, ["model"]).select(
         "model", F.col("churn_prob").alias("threshold"), "row_pos", "pos", "neg",
-        ((F.col("neg_before") + F.col("neg")) / F.col("n_neg")).alias("fpr"),
-        ((F.col("pos_before") + F.col("pos")) / F.col("n_pos")).alias("tpr"))
+        F.when(F.col("n_neg") > 0, (F.col("neg_before") + F.col("neg")) / F.col("n_neg")).alias("fpr"),
+        F.when(F.col("n_pos") > 0, (F.col("pos_before") + F.col("pos")) / F.col("n_pos")).alias("tpr"))
     last = pts.groupBy("model").agg(F.max("row_pos").alias("__last"))
     nxt = pts.select("model", (F.col("row_pos") - 1).alias("row_pos"),
                      F.col("pos").alias("__npos"), F.col("neg").alias("__nneg"))

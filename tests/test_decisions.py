@@ -52,7 +52,7 @@ def test_targeting_roi_law(spark):
     assert rows[1]["targeted_reach"] == 143 and rows[1]["random_reach"] == math.floor(1500 * 143 / 1000)
 
 
-def test_delong_reference_vector(spark):
+def test_delong_worked_example(spark):
     y = [1, 1, 1, 0, 0, 0, 0]
     s1 = [.9, .6, .4, .6, .3, .2, .1]
     s2 = [.7, .3, .5, .6, .5, .4, .2]
@@ -67,6 +67,15 @@ def test_delong_reference_vector(spark):
     assert round(cov[("boosted", "boosted")]["auc_k"], 4) == auc["boosted"]
 
 
+def test_one_class_model_gives_null_rates(spark):
+    rows = [(i, "m", i / 10.0, 1) for i in range(5)]
+    df = spark.createDataFrame(rows, "user_id long, model string, churn_prob double, y int")
+    assert ev.auc_table(df).first()["auc"] is None
+    pts = ev.roc_curve(df).where("point_idx > 0").collect()
+    assert pts and all(p["fpr"] is None for p in pts)
+    assert ev.average_precision(df).first()["average_precision"] == 1.0
+
+
 def test_auc_laws(spark):
     rows = [(i, "m", (i * 37 % 11) / 10.0, int(i % 3 == 0)) for i in range(60)]
     df = spark.createDataFrame(rows, "user_id long, model string, churn_prob double, y int")
