@@ -27,15 +27,15 @@ def day14_gap_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def retention_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.retention_curve(users(spark, base_dir, with_first_day=True))
+    return cohorts.retention_curve(users(spark, base_dir, with_first_day=True, materialized=False))
 
 
 def city_tier_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.city_tier_breakdown(users(spark, base_dir))
+    return cohorts.city_tier_breakdown(users(spark, base_dir, materialized=False))
 
 
 def age_group_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.age_group_breakdown(users(spark, base_dir))
+    return cohorts.age_group_breakdown(users(spark, base_dir, materialized=False))
 
 
 def population_overview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,15 +43,15 @@ def population_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def churn_by_archetype(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.churn_by_archetype(users(spark, base_dir))
+    return cohorts.churn_by_archetype(users(spark, base_dir, materialized=False))
 
 
 def activity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.activity_histogram(users(spark, base_dir))
+    return cohorts.activity_histogram(users(spark, base_dir, materialized=False))
 
 
 def early_activation_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.early_activation_retention(users(spark, base_dir))
+    return cohorts.early_activation_retention(users(spark, base_dir, materialized=False))
 
 
 def category_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:

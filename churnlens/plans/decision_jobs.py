@@ -67,7 +67,7 @@ def assign_treatment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_users(spark: SparkSession, base_dir: str, k: int = 5000) -> DataFrame:
-    return up.sample_users(users(spark, base_dir), k)
+    return up.sample_users(users(spark, base_dir, materialized=False), k)
 
 
 def experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,15 +78,15 @@ def experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
 # Experiment design.
 
 def cohort_sample_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ex.cohort_sample_size(users(spark, base_dir))
+    return ex.cohort_sample_size(users(spark, base_dir, materialized=False))
 
 
 def cohort_detectable_effect(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ex.cohort_detectable_effect(users(spark, base_dir))
+    return ex.cohort_detectable_effect(users(spark, base_dir, materialized=False))
 
 
 def experiment_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ex.experiment_plan(users(spark, base_dir))
+    return ex.experiment_plan(users(spark, base_dir, materialized=False))
 
 
 def subgroup_plan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def subgroup_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def power_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ex.power_curve(users(spark, base_dir))
+    return ex.power_curve(users(spark, base_dir, materialized=False))
 
 
 # Fairness.
@@ -191,7 +191,7 @@ def activation_nudge_audience(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tier_opportunity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return st.tier_opportunity(users(spark, base_dir))
+    return st.tier_opportunity(users(spark, base_dir, materialized=False))
 
 
 def strategy_recommendations(spark: SparkSession, base_dir: str, cv_auc=None,
