@@ -105,3 +105,17 @@ def test_lower_threshold_predicts_more(spark):
     hi = fa.fairness_group_metrics(df, ["archetype"], threshold=0.7).agg(F.sum("predicted_rate")).first()[0]
     lo = fa.fairness_group_metrics(df, ["archetype"], threshold=0.3).agg(F.sum("predicted_rate")).first()[0]
     assert lo > hi
+
+
+def test_power_curve_falls_and_subgroups_use_corrected_alpha(spark):
+    import os
+
+    from churnlens.plans import decision_jobs
+    from tests.conftest import data_root
+    base = os.path.join(data_root(), "sf0.01")
+    curve = [r["n_per_arm"] for r in decision_jobs.power_curve(spark, base).orderBy("effect").collect()]
+    assert len(curve) == 30 and all(a >= b for a, b in zip(curve, curve[1:]))
+    for r in decision_jobs.subgroup_plan(spark, base).collect():
+        expected = spark.range(1).select(
+            ex.sample_size_expr(F.lit(r["baseline"]), 0.05, 0.05 / 3, 0.80).alias("n")).first()["n"]
+        assert r["n_per_arm"] == expected and r["total"] == 2 * expected and r["daily"] >= 1
