@@ -120,15 +120,17 @@ def owners(first: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every run of ``size`` words that lies within one text."""
-    n = len(hashes) - size + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    total = hashes[:n].copy()
-    for k in range(1, size):
-        total = total * np.uint64(_BASE) + hashes[k:n + k]
     text = owners(first)
-    at = np.flatnonzero(text[:n] == text[size - 1:])
-    return at, mix(total[at])
+    at = np.flatnonzero(text[:max(len(text) - size + 1, 0)] == text[size - 1:])
+    return at, run_hashes(hashes, at, size)
+
+
+def run_hashes(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of ``size`` words that start at the words ``at``."""
+    total = hashes[at]
+    for k in range(1, size):
+        total = total * np.uint64(_BASE) + hashes[at + k]
+    return mix(total)
 
 
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
