@@ -34,14 +34,15 @@ MIN_BYTES = 50
 ANCHOR_BYTES = 12
 #: Suffixes are compared this far; longer repeats are found as several overlapping ones.
 SUFFIX_BYTES = 128
-#: Bytes of segments that one bucket should hold.
-BUCKET_BYTES = 24 << 20
+#: Bytes of segments that one bucket should hold. It is worked through in parts, again by anchor hash.
+BUCKET_BYTES = 48 << 20
+BUCKET_PARTS = 16
 #: Bytes of segments per byte of text, about.
 SEGMENT_OVERHEAD = 3.5
 
 SPANS = "doc_id long, text_key int, start int, length int, first_doc_id long"
-_SEGMENT = np.dtype([("doc_id", "<i8"), ("text_key", "<i4"), ("start", "<i4"), ("length", "<i4")])
-_SPAN = np.dtype([*_SEGMENT.descr, ("first_doc_id", "<i8")])
+_SEGMENT = np.dtype([("doc_id", "<i8"), ("text_key", "<i4"), ("start", "<i4"), ("length", "<i4"), ("part", "u1")])
+_SPAN = np.dtype([*_SEGMENT.descr[:4], ("first_doc_id", "<i8")])
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -85,7 +86,7 @@ def settle_equal(found: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.
 
 def spans_of(found: np.ndarray, first: np.ndarray) -> np.ndarray:
     spans = np.empty(len(found), dtype=_SPAN)
-    for name in _SEGMENT.names:
+    for name in _SPAN.names[:-1]:
         spans[name] = found[name]
     spans["first_doc_id"] = first
     return spans
@@ -94,33 +95,43 @@ def spans_of(found: np.ndarray, first: np.ndarray) -> np.ndarray:
 def deal_segments(n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function from (doc_id, text_key, text) to rows of packed segments and settled spans per bucket."""
 
+    def row(bucket: int, packed: bytes | None, spans: bytes | None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([packed], pa.binary()),
+                                           pa.array([spans], pa.binary())], names=["bucket", "segments", "spans"])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            tables, hashes, anchors, texts = [np.zeros(0, _SEGMENT)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], []
             for block in text_blocks(batch.column(2)):
-                starts, ends, anchors = segments(block)
+                starts, ends, anchor = segments(block)
                 text = np.searchsorted(block.offsets, starts, side="right") - 1
                 found = np.empty(len(starts), dtype=_SEGMENT)
                 found["doc_id"], found["text_key"] = ids[block.first_row + text], keys[block.first_row + text]
                 found["start"], found["length"] = starts - block.offsets[text], ends - starts
-                kept, spans = settle_equal(found, block.hashes(starts, ends))
-                bucket = (mix(anchors) % np.uint64(n_buckets)).astype(np.int32)
-                rows = np.flatnonzero(kept)
-                rows = rows[np.argsort(bucket[rows], kind="stable")]
-                numbers, heads = np.unique(bucket[rows], return_index=True)
-                packed = []
-                for own in np.split(rows, heads[1:]) if len(rows) else []:
-                    lengths = found["length"][own].astype(np.int64)
-                    at = np.repeat(starts[own] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-                    table = np.concatenate([np.ascontiguousarray(found[c][own]).view(np.uint8) for c in _SEGMENT.names])
-                    packed.append(len(own).to_bytes(4, "little") + pack(np.concatenate([table, block.data[at]]).tobytes()))
-                if len(spans):
-                    numbers = np.append(numbers, int(spans["start"].sum()) % n_buckets).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(numbers, pa.int32()), pa.array(packed + [None] * bool(len(spans)), pa.binary()),
-                     pa.array([None] * len(packed) + [pack(spans.tobytes())] * bool(len(spans)), pa.binary())],
-                    names=["bucket", "segments", "spans"])
+                anchor = mix(anchor)
+                found["part"] = anchor % np.uint64(BUCKET_PARTS)
+                tables.append(found)
+                hashes.append(block.hashes(starts, ends))
+                anchors.append(anchor // np.uint64(BUCKET_PARTS))
+                texts.append((starts, block.data))
+            found = np.concatenate(tables)
+            kept, spans = settle_equal(found, np.concatenate(hashes))
+            bucket = (np.concatenate(anchors) % np.uint64(n_buckets)).astype(np.int32)
+            data = np.concatenate([np.zeros(0, np.uint8), *[data for _, data in texts]])
+            base = np.cumsum([0, *[len(data) for _, data in texts]])
+            starts = np.concatenate([np.zeros(0, np.int64), *[own + b for (own, _), b in zip(texts, base, strict=False)]])
+            rows = np.flatnonzero(kept)
+            rows = rows[np.argsort(bucket[rows], kind="stable")]
+            for own in np.split(rows, np.flatnonzero(np.diff(bucket[rows])) + 1) if len(rows) else []:
+                lengths = found["length"][own].astype(np.int64)
+                at = np.repeat(starts[own] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+                columns = [np.ascontiguousarray(found[c][own]).view(np.uint8) for c in _SEGMENT.names]
+                packed = len(own).to_bytes(4, "little") + pack(np.concatenate([*columns, data[at]]).tobytes())
+                yield row(bucket[own[0]], packed, None)
+            if len(spans):
+                yield row(int(spans["start"].sum()) % n_buckets, None, pack(spans.tobytes()))
 
     return deal
 
@@ -190,35 +201,42 @@ def find_in_bucket(table: pa.Table) -> pa.Table:
     """Repeated spans among the segments of one bucket."""
     spans = [np.frombuffer(zstandard.ZstdDecompressor().decompress(x.as_py()), dtype=_SPAN)
              for x in table.column("spans") if x.is_valid]
-    parts = [unpack(x.as_py()) for x in table.column("segments") if x.is_valid]
-    if parts:
-        found, data = (np.concatenate(x) for x in zip(*parts, strict=True))
-        offsets = np.concatenate(([0], np.cumsum(found["length"], dtype=np.int64)))
-        whole = TextBlock(0, data, offsets)
-        kept, settled = settle_equal(found, whole.hashes(offsets[:-1], offsets[1:]))
-        spans.append(settled)
-        found, lengths = found[kept], found["length"][kept].astype(np.int64)
-        block = TextBlock(0, data[np.repeat(kept, np.diff(offsets))], np.concatenate(([0], np.cumsum(lengths))))
-        at, owner = shared_windows(block, found["doc_id"])
-        if len(at):
-            reach = np.minimum(block.offsets[owner + 1] - at, SUFFIX_BYTES)
-            column = np.arange(SUFFIX_BYTES)
-            text = np.where(column < reach[:, None], block.data[np.minimum(at[:, None] + column, len(block.data) - 1)], 0)
-            text = np.ascontiguousarray(text.astype(np.uint8))
-            order = np.argsort(text.view(f"S{SUFFIX_BYTES}").ravel(), kind="stable")
-            at, owner, reach, doc = at[order], owner[order], reach[order], found["doc_id"][owner[order]]
-            left = np.where(at > block.offsets[owner], block.data[at - 1].astype(np.int64), -1)
-            start = found["start"][owner] + at - block.offsets[owner]
-            for low, high, length, first in maximal_repeats(text[order], left, doc, reach):
-                later = low + np.flatnonzero(doc[low:high + 1] > first)
-                if len(later):
-                    own = found[owner[later]]
-                    own["start"], own["length"] = start[later], length
-                    spans.append(spans_of(own, np.full(len(own), first)))
+    packed = [unpack(x.as_py()) for x in table.column("segments") if x.is_valid]
+    for part in range(BUCKET_PARTS):
+        own = [(found[found["part"] == part], data[np.repeat(found["part"] == part, found["length"])]) for found, data in packed]
+        if own:
+            spans += find_among(*(np.concatenate(x) for x in zip(*own, strict=True)))
     spans = np.concatenate([np.zeros(0, _SPAN), *spans])
     return pa.table({name: pa.array(np.ascontiguousarray(spans[name])) for name in _SPAN.names})
 
 
+def find_among(found: np.ndarray, data: np.ndarray) -> list[np.ndarray]:
+    """Repeated spans among segments, given their table and their bytes one after the other."""
+    offsets = np.concatenate(([0], np.cumsum(found["length"], dtype=np.int64)))
+    kept, settled = settle_equal(found, TextBlock(0, data, offsets).hashes(offsets[:-1], offsets[1:]))
+    spans = [settled]
+    found, data = found[kept], data[np.repeat(kept, np.diff(offsets))]
+    block = TextBlock(0, data, np.concatenate(([0], np.cumsum(found["length"], dtype=np.int64))))
+    at, owner = shared_windows(block, found["doc_id"])
+    if not len(at):
+        return spans
+    reach = np.minimum(block.offsets[owner + 1] - at, SUFFIX_BYTES)
+    padded = np.concatenate([data, np.zeros(SUFFIX_BYTES, np.uint8)])
+    text = np.lib.stride_tricks.sliding_window_view(padded, SUFFIX_BYTES)[at]
+    text[np.arange(SUFFIX_BYTES) >= reach[:, None]] = 0
+    order = np.argsort(text.view(f"S{SUFFIX_BYTES}").ravel(), kind="stable")
+    at, owner, reach, doc = at[order], owner[order], reach[order], found["doc_id"][owner[order]]
+    left = np.where(at > block.offsets[owner], data[at - 1].astype(np.int64), -1)
+    start = found["start"][owner] + at - block.offsets[owner]
+    for low, high, length, first in maximal_repeats(text[order], left, doc, reach):
+        later = low + np.flatnonzero(doc[low:high + 1] > first)
+        if len(later):
+            repeat = found[owner[later]]
+            repeat["start"], repeat["length"] = start[later], length
+            spans.append(spans_of(repeat, np.full(len(repeat), first)))
+    return spans
+
+
 def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The columns that name a row's text: its id (null: after all others) and a hash that tells repeated ids apart."""
     body = F.coalesce(docs[text], F.lit(""))
