@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from churnlens.llm.frames import stored, table
+from churnlens.llm.frames import small, stored, table
 from churnlens.llm.words import NOT_SPACE, TextBlock, mix, owners, run_hashes, text_blocks, window_hashes
 
 SHINGLE_WORDS = 5
@@ -111,8 +111,8 @@ def connected(links: DataFrame) -> DataFrame:
         large = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
         large = large.where("node <> root").distinct()
         lowest = large.groupBy("node").agg(F.min("root").alias("low"))
-        small = large.join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).union(lowest)
-        edges = stored(small.where("node <> root").distinct(), "links")
+        near = large.join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root")).union(lowest)
+        edges = stored(near.where("node <> root").distinct(), "links")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))).first()
         if now == state or not now[0]:
             return edges
@@ -132,12 +132,19 @@ def compared_with(bands: DataFrame, turn: int) -> DataFrame:
             .select(F.least("node", "end.b").alias("a"), F.greatest("node", "end.b").alias("b")).distinct())
 
 
-def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The candidate pairs whose five-word runs have at least the given Jaccard similarity."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+def sets_of(nodes: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct five-word runs of each of ``nodes``, read from one document of that text."""
+    chosen = stored(signed.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")),
+                    "chosen-texts")
+    chosen = small(chosen.toDF("chosen", "chosen_id"), rows=1_000_000)
+    same = (F.col("node") == F.col("chosen")) & F.col("doc_id").eqNullSafe(F.col("chosen_id"))
     kind = T.ArrayType(T.IntegerType())
-    sets = stored(texts.join(wanted, "node").dropDuplicates(["node"])
-                  .select("node", F.arrow_udf(shingle_sets, kind)("text").alias("runs")), "shingles")
+    return stored(texts.join(chosen, same, "left_semi").select("node", F.arrow_udf(shingle_sets, kind)("text").alias("runs"))
+                  .dropDuplicates(["node"]), "shingles")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The candidate pairs whose five-word runs have at least the given Jaccard similarity."""
     left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
     shared = F.size(F.array_intersect("left", "right"))
     return pairs.join(left, "a").join(right, "b").where(
@@ -158,6 +165,7 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     bands = stored(signed.select("node", F.explode("bands").alias("band")).distinct(), "bands")
     shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     bands = stored(bands.join(shared, "band").select("band", "node"), "shared-bands")
+    sets = sets_of(bands.select("node"), signed, keyed)
     links, roots = None, None
     for turn in range(rounds):
         rooted = bands.withColumn("root", F.col("node")) if roots is None else bands.join(roots, "node", "left").select(
@@ -165,7 +173,7 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         pairs = stored(compared_with(rooted, turn), "pairs")
         if pairs.isEmpty():
             break
-        found = stored(verified(pairs, keyed.select("node", "text"), threshold), "similar")
+        found = stored(verified(pairs, sets, threshold), "similar")
         links = found if links is None else roots.toDF("a", "b").union(found)
         roots = connected(links)
     rooted = signed.select("doc_id", "node")

@@ -20,7 +20,7 @@ from churnlens.llm.frames import small, stored, table
 from churnlens.llm.words import ALPHANUMERIC, text_blocks
 
 PHRASE_WORDS = 13
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 #: Query terms sent to the shards at once.
 QUERY_TERMS = 4_000_000
 

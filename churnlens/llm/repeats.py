@@ -4,7 +4,7 @@ Every byte covered by a string of at least ``MIN_BYTES`` that also starts in an
 document (one with a smaller id) is found, over all documents.
 
 One suffix array of the whole corpus would not fit a machine, so suffixes that can share a
-long prefix are brought together first. The smallest hash among the 12-byte strings of a
+long prefix are brought together first. The smallest hash among the 8-byte strings of a
 50-byte window depends on the window's bytes alone. Neighbouring windows mostly share it,
 so a text falls into segments of about 70 bytes, and equal windows always lie in segments
 of the same hash. Segments are dealt into buckets by that hash. Equal segments are settled
@@ -27,19 +27,22 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from churnlens.llm.frames import table
+from churnlens.llm.frames import stored, table
 from churnlens.llm.words import BLOCK_BYTES, TextBlock, mix, text_blocks
 
 MIN_BYTES = 50
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 8
 #: Suffixes are compared this far; longer repeats are found as several overlapping ones.
 SUFFIX_BYTES = 128
 #: Bytes of segments that one bucket should hold. It is worked through in parts, again by anchor hash.
 BUCKET_BYTES = 48 << 20
-BUCKET_PARTS = 16
+BUCKET_PARTS = 64
 #: Bytes of segments per byte of text, about.
 SEGMENT_OVERHEAD = 3.5
 
+#: The spans to cut are sent to the texts if they are at most these, else texts and spans are shuffled.
+BROADCAST_SPANS = 1_000_000
+
 SPANS = "doc_id long, text_key int, start int, length int, first_doc_id long"
 _SEGMENT = np.dtype([("doc_id", "<i8"), ("text_key", "<i4"), ("start", "<i4"), ("length", "<i4"), ("part", "u1")])
 _SPAN = np.dtype([*_SEGMENT.descr[:4], ("first_doc_id", "<i8")])
@@ -100,7 +103,7 @@ def deal_segments(n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                                            pa.array([spans], pa.binary())], names=["bucket", "segments", "spans"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             tables, hashes, anchors, texts = [np.zeros(0, _SEGMENT)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], []
@@ -123,7 +126,7 @@ def deal_segments(n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             base = np.cumsum([0, *[len(data) for _, data in texts]])
             starts = np.concatenate([np.zeros(0, np.int64), *[own + b for (own, _), b in zip(texts, base, strict=False)]])
             rows = np.flatnonzero(kept)
-            rows = rows[np.argsort(bucket[rows], kind="stable")]
+            rows = rows[np.lexsort((found["part"][rows], bucket[rows]))]
             for own in np.split(rows, np.flatnonzero(np.diff(bucket[rows])) + 1) if len(rows) else []:
                 lengths = found["length"][own].astype(np.int64)
                 at = np.repeat(starts[own] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
@@ -201,9 +204,13 @@ def find_in_bucket(table: pa.Table) -> pa.Table:
     """Repeated spans among the segments of one bucket."""
     spans = [np.frombuffer(zstandard.ZstdDecompressor().decompress(x.as_py()), dtype=_SPAN)
              for x in table.column("spans") if x.is_valid]
-    packed = [unpack(x.as_py()) for x in table.column("segments") if x.is_valid]
-    for part in range(BUCKET_PARTS):
-        own = [(found[found["part"] == part], data[np.repeat(found["part"] == part, found["length"])]) for found, data in packed]
+    parts: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(BUCKET_PARTS)]
+    for found, data in (unpack(x.as_py()) for x in table.column("segments") if x.is_valid):
+        first = np.searchsorted(found["part"], np.arange(BUCKET_PARTS + 1))
+        byte = np.concatenate(([0], np.cumsum(found["length"], dtype=np.int64)))[first]
+        for part, own in enumerate(parts):
+            own.append((found[first[part]:first[part + 1]], data[byte[part]:byte[part + 1]]))
+    for own in parts:
         if own:
             spans += find_among(*(np.concatenate(x) for x in zip(*own, strict=True)))
     spans = np.concatenate([np.zeros(0, _SPAN), *spans])
@@ -256,24 +263,31 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return dealt.groupBy("bucket").applyInArrow(find_in_bucket, SPANS)
 
 
+def merge_spans(spans: pa.Array) -> pa.Array:
+    """Join the overlapping and adjacent spans (start, length) of each list."""
+    merged = []
+    for own in spans:
+        start, length = (own.values.field(i).to_numpy() for i in (0, 1))
+        order = np.argsort(start, kind="stable")
+        start, reach = start[order], np.maximum.accumulate((start + length)[order])
+        heads = np.flatnonzero(np.concatenate(([True], start[1:] > reach[:-1])))
+        ends = reach[np.append(heads[1:], len(start)) - 1]
+        merged.append([{"start": int(a), "length": int(b - a)} for a, b in zip(start[heads], ends, strict=True)])
+    return pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())])))
+
+
 def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Cut byte spans (start, length) out of each text: the kept bytes and what was removed."""
+    """Cut disjoint byte spans (start, length) out of each text: the kept bytes and what was removed."""
     kept, removed, runs = [], [], []
     binary = texts.cast(pa.large_binary())
     for text, own in zip(binary, spans, strict=True):
         text = text.as_buffer().to_pybytes() if text.is_valid else b""
-        if own.is_valid and len(own.values):
-            start, length = (own.values.field(i).to_numpy() for i in (0, 1))
-            change = np.zeros(len(text) + 1, dtype=np.int64)
-            np.add.at(change, start, 1)
-            np.add.at(change, start + length, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            removed.append(int(gone.sum()))
-            runs.append(int((gone & ~np.concatenate(([False], gone[:-1]))).sum()))
-            text = np.frombuffer(text, dtype=np.uint8)[~gone].tobytes()
-        else:
-            removed.append(0)
-            runs.append(0)
+        own = own.as_py() or []
+        if own:
+            edges = [0, *[x for s in own for x in (s["start"], s["start"] + s["length"])], len(text)]
+            text = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+        removed.append(sum(s["length"] for s in own))
+        runs.append(len(own))
         kept.append(text)
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
                                       names=["kept", "n_removed", "n_spans"])
@@ -290,8 +304,12 @@ _CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_rem
 
 def with_repeats_cut(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row of ``docs`` as ``document`` with ``cut``: its text without repeats and how much went."""
-    spans = repeated_spans(docs, doc_id, text).groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("start", "length")).alias("spans"))
+    runs = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType())]))
+    spans = stored(repeated_spans(docs, doc_id, text).groupBy("doc_id", "text_key").agg(
+        F.collect_list(F.struct("start", "length")).alias("spans"))
+        .select("doc_id", "text_key", F.arrow_udf(merge_spans, runs)("spans").alias("spans")), "repeats")
+    n_spans = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
+    spans = F.broadcast(spans) if n_spans <= BROADCAST_SPANS else spans
     body = F.coalesce(docs[text], F.lit(""))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"),
                        F.coalesce(docs[doc_id].cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.hash(body).alias("text_key"))

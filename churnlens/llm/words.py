@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 #: Word bytes where white space (space, tab to carriage return) ends a word.
