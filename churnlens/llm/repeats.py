@@ -28,15 +28,17 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from churnlens.llm.frames import stored, table
-from churnlens.llm.words import BLOCK_BYTES, TextBlock, mix, text_blocks
+from churnlens.llm.words import TextBlock, batch_slices, mix, text_blocks
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 8
 #: Suffixes are compared this far; longer repeats are found as several overlapping ones.
 SUFFIX_BYTES = 128
 #: Bytes of segments that one bucket should hold. It is worked through in parts, again by anchor hash.
-BUCKET_BYTES = 48 << 20
-BUCKET_PARTS = 64
+BUCKET_BYTES = 16 << 20
+BUCKET_PARTS = 16
+#: Bytes of text whose equal segments are settled together before they travel.
+BATCH_BYTES = 8 << 20
 #: Bytes of segments per byte of text, about.
 SEGMENT_OVERHEAD = 3.5
 
@@ -104,7 +106,7 @@ def deal_segments(n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
-        for batch in batches:
+        for batch in batch_slices(batches, 2, BATCH_BYTES):
             ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             tables, hashes, anchors, texts = [np.zeros(0, _SEGMENT)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], []
             for block in text_blocks(batch.column(2)):

@@ -113,6 +113,13 @@ def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[TextB
         row = end
 
 
+def batch_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that a text column has at most ``max_bytes`` in each, or one longer text."""
+    for batch in batches:
+        for block in text_blocks(batch.column(column), max_bytes):
+            yield batch.slice(block.first_row, len(block))
+
+
 def owners(first: np.ndarray) -> np.ndarray:
     """For each item the number of its text, given each text's first item."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
