@@ -94,3 +94,8 @@ def null_safe_on(left, right, keys: list[str]) -> Column:
     for k in keys:
         cond = cond & left[k].eqNullSafe(right[k])
     return cond
+
+
+def utc_date(timestamp: str) -> Column:
+    """The UTC calendar date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(timestamp)) / 86400).cast("int"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.constants import P2P_WORDS
-from churnlens.functions.expressions import MONEY, money, round_half_up
+from churnlens.functions.expressions import MONEY, money, round_half_up, utc_date
 
 PAYMENT_COLUMNS = ["txn_id", "user_id", "day", "category", "value", "is_p2m", "archetype", "txn_ts"]
 
@@ -125,7 +125,7 @@ def category_slice(payments: DataFrame, archetypes: list[str] | None = None,
 def category_day_totals(payments: DataFrame) -> DataFrame:
     """Distinct payments, exact value and distinct payers per category and UTC date."""
     pays = distinct_payments(payments, ["txn_id", "user_id", "category", "value", "txn_ts"])
-    return (pays.withColumn("txn_date", F.to_date("txn_ts"))
+    return (pays.withColumn("txn_date", utc_date("txn_ts"))
             .groupBy("category", "txn_date")
             .agg(F.count(F.lit(1)).alias("n_payments"),
                  F.coalesce(F.sum(money("value")), F.lit(0).cast(MONEY)).alias("__v"),

@@ -42,17 +42,22 @@ def trimmed(c: str) -> Column:
 BOOLEAN_TEXT = {"true": 1, "false": 0}
 
 
+# Cells that count as decimal numbers; a bare cast would also take forms such as "12f" or "0x1p3".
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def cast_integer(t: Column) -> Column:
     """An integer cell: integer text, a decimal truncated toward zero, or true/false
     in any case (1/0). Null when the text is none of these (NaN and infinities too)."""
     as_bool = F.lower(t).try_cast("boolean").try_cast("bigint")
     as_bool = F.when(F.lower(t).isin(*BOOLEAN_TEXT), as_bool)
-    return F.coalesce(as_bool, t.try_cast("bigint"), t.try_cast("double").try_cast("bigint"))
+    return F.coalesce(as_bool, t.try_cast("bigint"),
+                      F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")).try_cast("bigint"))
 
 
 def cast_float(t: Column) -> Column:
     """A decimal number; 'NaN' gives NaN."""
-    return t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_TEXT) | (F.lower(t) == "nan"), t.try_cast("double"))
 
 
 def typed_uploads(raw: DataFrame) -> DataFrame:

@@ -23,11 +23,9 @@ EXPORT_COLUMNS = [("user_id", "bigint"), ("archetype", "string"), ("city_tier",
                   ("txn_d14", "bigint"), ("has_first_p2m_d14", "int"), ("cat_diversity", "bigint"),
                   ("churn_prob", "double"), ("p0", "double"), ("p1", "double"), ("uplift", "double"),
                   ("segment", "string")]
-# CSV options that keep text exactly as stored (no trimming). Nulls are written as
-# the conventional marker \N so that they stay apart from empty strings.
-NULL_MARKER = "\\N"
+# CSV options that keep text exactly as stored (no trimming). Nulls are empty cells, as a plain read expects.
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "escapeQuotes": "true", "multiLine": "true", "encoding": "UTF-8", "nullValue": NULL_MARKER}
+               "escapeQuotes": "true", "multiLine": "true", "encoding": "UTF-8"}
 
 
 def _manifest(spark: SparkSession, rows: list[tuple[str, int, str]]) -> DataFrame:
@@ -84,7 +82,8 @@ def export_segments(df: DataFrame, out_root: str) -> tuple[str, DataFrame]:
     path = scratch_path(spark, "segments") if out_root is None else _fresh(out_root)
     df.select(*[c for c, _ in EXPORT_COLUMNS]).write.options(**CSV_OPTIONS).csv(path)
     schema = ", ".join(f"{c} {t}" for c, t in EXPORT_COLUMNS)
-    back = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    # With a null text that no cell has, only bare empty cells are null and quoted ones stay empty strings.
+    back = spark.read.options(**CSV_OPTIONS, nullValue="\\N").schema(schema).csv(path)
     return path, back
 
 

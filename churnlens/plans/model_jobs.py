@@ -144,7 +144,10 @@ def churn_model_training(spark: SparkSession, base_dir: str, out_dir: str | None
     table.write.parquet(f"{root}/scored_users")
     table = spark.read.parquet(f"{root}/scored_users")
     test = table.where(F.col("split") == "test").where(F.col("churned").isin(0, 1))
-    logit = cm.churn_probability(f.logistic.model, f.users).select("user_id", F.col("churn_prob").alias("p_log"))
+    # The compared baseline must not have seen the test users either.
+    fitting = labelled(f.users).join(f.split.where(F.col("split") != "test").select("user_id"), "user_id", "left_semi")
+    baseline = cm.fit_logistic_churn(fitting)
+    logit = cm.churn_probability(baseline.model, f.users).select("user_id", F.col("churn_prob").alias("p_log"))
     rows = (test.join(logit, "user_id")
             .select("user_id", F.col("churned").alias("y"), F.col("churn_prob").alias("boosted"), "p_log")
             .select("user_id", "y", F.explode(F.array(
@@ -163,7 +166,9 @@ def churn_model_training(spark: SparkSession, base_dir: str, out_dir: str | None
     }
     for name, df in reports.items():
         df.write.parquet(f"{root}/{name}")
-    save_model(spark, base_dir, f"{root}/model").where(~F.col("identical")).count()
+    changed = save_model(spark, base_dir, f"{root}/model").where(~F.col("identical")).count()
+    if changed:
+        raise RuntimeError(f"the reloaded model scores {changed} users differently")
     return table
 
 

@@ -51,7 +51,7 @@ def read_user_csv(spark: SparkSession, path: str, strict: bool = False) -> LoadR
     raw = read_text_csv(spark, path)
     if raw is None or not raw.columns or raw.isEmpty():
         return LoadResult(False, errors=["file is unreadable or empty"])
-    missing = [c for c in va.REQUIRED_COLUMNS if c not in raw.columns]
+    missing = [c for c in va.REQUIRED_COLUMNS if c not in raw.columns and c not in va.OPTIONAL_DEFAULTS]
     if missing:
         return LoadResult(False, errors=[f"missing required columns: {', '.join(sorted(missing))}"])
     filled, warnings = va.fill_optional_columns(raw)
@@ -77,10 +77,11 @@ def read_payment_csv(spark: SparkSession, path: str) -> LoadResult:
     if "is_p2m" not in typed.columns:
         warnings.append("is_p2m absent: inferred from category")
     typed = pay.fill_merchant_flag(typed)
-    if "txn_id" not in typed.columns or "received_at" not in typed.columns:
+    if "txn_id" not in typed.columns:
         warnings.append("no payment ids: every row counts as one payment")
-        typed = typed.withColumn("txn_id", F.monotonically_increasing_id()) \
-            .withColumn("received_at", F.current_timestamp())
+        typed = typed.withColumn("txn_id", F.monotonically_increasing_id())
+    if "received_at" not in typed.columns:
+        typed = typed.withColumn("received_at", F.current_timestamp())
     for c in ("archetype", "txn_ts"):
         if c not in typed.columns:
             typed = typed.withColumn(c, F.lit(None).cast(types[c]))

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.functions.expressions import utc_date
 from churnlens.operators.features import PARTIAL_COLUMNS, combine_partials, finish_rollup, rollup_partials
 from churnlens.operators.payments import PAYMENT_COLUMNS, distinct_payments
 from churnlens.session import checkpoint
@@ -70,13 +71,13 @@ class UserFeatureStore:
 
 def received_batches(payments: DataFrame) -> list[date]:
     """The UTC dates on which payments were received (one value per calendar day)."""
-    return [r["d"] for r in payments.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
+    return [r["d"] for r in payments.select(utc_date("received_at").alias("d")).distinct().orderBy("d").collect()]
 
 
 def merge_received_day(store: UserFeatureStore, payments: DataFrame, day: date) -> bool:
-    return store.merge(payments.where(F.to_date("received_at") == F.lit(day)), day_number(day))
+    return store.merge(payments.where(utc_date("received_at") == F.lit(day)), day_number(day))
 
 
 def merge_received_until(store: UserFeatureStore, payments: DataFrame, day: date) -> bool:
     """Merge everything received up to and including ``day`` as one batch (an initial load)."""
-    return store.merge(payments.where(F.to_date("received_at") <= F.lit(day)), day_number(day))
+    return store.merge(payments.where(utc_date("received_at") <= F.lit(day)), day_number(day))
