@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.session import checkpoint
+
 DEFAULT_BUCKETS = 256
 
 
@@ -49,8 +51,8 @@ def running_totals(df: DataFrame, keys: list[str], order_col: str, sum_cols: lis
     o = F.col(order_col).cast("double")
     base = df.withColumn("__o", -o if descending else o)
     fractions = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = base.groupBy(*keys).agg(
-        F.percentile_approx("__o", fractions, accuracy).alias("__bounds"))
+    # Approximate edges can differ between evaluations, and two branches below use them: keep one set.
+    bounds = checkpoint(base.groupBy(*keys).agg(F.percentile_approx("__o", fractions, accuracy).alias("__bounds")))
     bucketed = _join_on_keys(base, bounds, keys).withColumn(
         "__b", F.size(F.filter("__bounds", lambda b: b < F.col("__o")))).drop("__bounds")
     bucketed = bucketed.withColumn("__cnt", F.lit(1))

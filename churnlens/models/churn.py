@@ -29,7 +29,8 @@ FILLED_PREFIX = "__f_"
 @dataclass(frozen=True)
 class BoostedConfig:
     """Boosted-tree settings. Depth 5 stands in for 31 leaves; features are sampled
-    per node at 0.8; every row is used for every tree."""
+    per node at 0.8; every row is used for every tree. ``partitions`` is how many parts the
+    fitting rows are dealt into: raise it for large tables; the model depends on it."""
     max_trees: int = 500
     patience: int = 40
     step_size: float = 0.05
@@ -38,6 +39,7 @@ class BoostedConfig:
     feature_subset: str = "0.8"
     seed: int = 42
     first_chunk: int = 100
+    partitions: int = 8
 
 
 @dataclass(frozen=True)
@@ -68,21 +70,13 @@ def featurize(df: DataFrame, features: list[str] | None = None) -> DataFrame:
     return out
 
 
-ROWS_PER_PARTITION = 500_000
+def fitting_rows(df: DataFrame, partitions: int, label: str) -> DataFrame:
+    """The columns a fit needs, cached, dealt and sorted by ``user_id``.
 
-
-def sized_for_fitting(df: DataFrame, concurrent: bool = False) -> DataFrame:
-    """Cache the fitting rows; for fits that run side by side (folds, arms), in about
-    one partition per ``ROWS_PER_PARTITION`` rows.
-
-    Boosting runs many small jobs per round. Concurrent fits of small tables spread
-    over every core only compete for the same cores; large tables still get one
-    partition per slice of rows."""
-    if not concurrent:
-        return df.cache()
-    n = df.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    return df.repartition(parts).cache()
+    Boosting picks its split points from a sample drawn per partition, so the same rows must
+    always lie in the same partitions for the same model to come out."""
+    return (df.repartition(partitions, "user_id").sortWithinPartitions("user_id", label)
+            .select(label, "weight", "features").cache())
 
 
 def balanced_weights(df: DataFrame, label: str = "churned", col: str = "weight") -> DataFrame:
@@ -126,7 +120,7 @@ class BoostedFit:
 
 def fit_boosted_churn(train: DataFrame, validation: DataFrame, cfg: BoostedConfig = BoostedConfig(),
                       label: str = "churned", features: list[str] | None = None,
-                      balanced: bool = True, depth: int | None = None, concurrent: bool = False) -> BoostedFit:
+                      balanced: bool = True, depth: int | None = None) -> BoostedFit:
     """Weighted boosted trees that stop after ``patience`` rounds without a lower
     (unweighted) validation log loss, capped at ``max_trees``.
 
@@ -137,9 +131,8 @@ def fit_boosted_churn(train: DataFrame, validation: DataFrame, cfg: BoostedConfi
     stages = feature_stages(features)
     tr = featurize(train, features)
     tr = balanced_weights(tr, label) if balanced else tr.withColumn("weight", F.lit(1.0))
-    tr = sized_for_fitting(tr.select(label, "weight", "features"), concurrent)
-    va = sized_for_fitting(featurize(validation, features).select(label, F.lit(1.0).alias("weight"), "features"),
-                           concurrent)
+    tr = fitting_rows(tr, cfg.partitions, label)
+    va = fitting_rows(featurize(validation, features).withColumn("weight", F.lit(1.0)), cfg.partitions, label)
     lengths = [min(cfg.first_chunk, cfg.max_trees), cfg.max_trees]
     if va.isEmpty():
         # Too few rows to hold any out: one fit of the first chunk on what there is.
@@ -166,12 +159,12 @@ def fit_boosted_churn(train: DataFrame, validation: DataFrame, cfg: BoostedConfi
 
 def fit_boosted_fixed(train: DataFrame, n_trees: int, cfg: BoostedConfig = BoostedConfig(),
                       label: str = "churned", features: list[str] | None = None,
-                      balanced: bool = True, depth: int | None = None, concurrent: bool = False) -> PipelineModel:
+                      balanced: bool = True, depth: int | None = None) -> PipelineModel:
     """Boosted trees with a fixed number of rounds (no early stopping)."""
     stages = feature_stages(features)
     tr = featurize(train, features)
     tr = balanced_weights(tr, label) if balanced else tr.withColumn("weight", F.lit(1.0))
-    tr = sized_for_fitting(tr.select(label, "weight", "features"), concurrent)
+    tr = fitting_rows(tr, cfg.partitions, label)
     model = _gbt(cfg, n_trees, label, "weight", depth).fit(tr)
     tr.unpersist()
     return PipelineModel(stages=stages + [model])
@@ -201,7 +194,7 @@ def cross_validate(rows: DataFrame, folds: DataFrame, n_trees: int, cfg: Boosted
     data = rows.join(folds.select("user_id", "fold"), "user_id").cache()
 
     def one(f: int) -> DataFrame:
-        model = fit_boosted_fixed(data.where(F.col("fold") != f), n_trees, cfg, label, concurrent=True)
+        model = fit_boosted_fixed(data.where(F.col("fold") != f), n_trees, cfg, label)
         held = churn_probability(model, data.where(F.col("fold") == f))
         ev = held.select(F.lit(f).alias("fold"), F.col(label).alias("y"), "churn_prob")
         # Materialise each fold's scores in the shared checkpoint folder, cutting the

@@ -150,18 +150,24 @@ def user_table(accounts: DataFrame, payments: DataFrame, *,
     return joined.select("user_id", *profile, *filled, *extra)
 
 
-def user_labels(accounts: DataFrame, payments: DataFrame) -> DataFrame:
-    """``user_id`` and ``churned`` of every user of the user table, without the rollup.
+def user_profiles(accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Profile and label of every user of the user table, without the rollup.
 
-    Evaluation only needs labels; reading just ``user_id`` from the log keeps the
-    scan to one column."""
-    acc = accounts.select("user_id", "churned")
+    Only ``user_id`` is read from the log, whose payments need no sorting here."""
+    acc = accounts.select("user_id", F.col("city_tier").cast("int").alias("city_tier"), "age_group", "archetype",
+                          F.col("churned").cast("int").alias("churned"))
     log_only = (payments.select("user_id").distinct()
                 .join(acc.select("user_id"), "user_id", "left_anti")
-                .select("user_id", F.lit(0).cast("int").alias("churned")))
+                .select("user_id", F.lit(1).alias("city_tier"), F.lit(UNKNOWN).alias("age_group"),
+                        F.lit(UNKNOWN).alias("archetype"), F.lit(0).alias("churned")))
     return acc.unionByName(log_only)
 
 
+def user_labels(accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """``user_id`` and ``churned`` of every user of the user table."""
+    return user_profiles(accounts, payments).select("user_id", "churned")
+
+
 def labelled(users: DataFrame) -> DataFrame:
     """Users whose label is 0 or 1."""
     return users.where(F.col("churned").isin(0, 1))
@@ -252,7 +258,7 @@ def model_feature_frame(users: DataFrame, keep: list[str] | None = None) -> Data
 
 
 __all__ = [
-    "user_features", "horizon_user_features", "user_table", "user_labels", "labelled",
+    "user_features", "horizon_user_features", "user_table", "user_profiles", "user_labels", "labelled",
     "payment_log_users", "early_window_features", "training_table", "select_features",
     "model_feature_frame", "USER_TABLE_COLUMNS", "with_empty_features",
 ]

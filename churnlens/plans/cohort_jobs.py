@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import cohorts, payments as pay
-from churnlens.plans.common import USER_TABLE_SQL, sql_round, tables, users
+from churnlens.plans.common import USER_TABLE_SQL, sql_round, tables, profiles, users
 
 # Reference SQL (DuckDB dialect) for the cohort jobs, used by the tests.
 DAY14_GAP_SQL = "WITH " + USER_TABLE_SQL + """
@@ -43,7 +43,7 @@ def population_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def churn_by_archetype(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.churn_by_archetype(users(spark, base_dir, materialized=False))
+    return cohorts.churn_by_archetype(profiles(spark, base_dir))
 
 
 def activity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,6 +29,12 @@ def users(spark: SparkSession, base_dir: str, with_first_day: bool = False,
     return materialize(u) if materialized else u
 
 
+def profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles and labels of the user table's users, for jobs that need no payment features."""
+    accounts, payments = tables(spark, base_dir, "accounts", "payments")
+    return feat.user_profiles(accounts, payments)
+
+
 def labels(spark: SparkSession, base_dir: str) -> DataFrame:
     accounts, payments = tables(spark, base_dir, "accounts", "payments")
     return feat.user_labels(accounts, payments)

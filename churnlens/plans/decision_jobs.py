@@ -13,7 +13,8 @@ from churnlens.operators import fairness as fa
 from churnlens.operators import strategy as st
 from churnlens.operators import uplift as up
 from churnlens.operators.features import labelled
-from churnlens.plans.common import USER_TABLE_SQL, labels, materialize, sql_round, tables, users
+from churnlens.plans import model_jobs
+from churnlens.plans.common import USER_TABLE_SQL, materialize, profiles, sql_round, tables, users
 from churnlens.operators.experiment import z_sum_sq
 
 DEFAULT_SCENARIO = 101
@@ -31,19 +32,14 @@ def boosted_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def measured_cv_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row with ``cv_auc``: the AUC of the stored boosted scores on labelled users,
-    the quality figure used when no cross-validation result is supplied."""
-    (scores,) = tables(spark, base_dir, "model_scores")
-    rows = ev.evaluation_rows(labels(spark, base_dir), scores).where(F.col("model") == "boosted")
-    return ev.auc_table(rows).select(F.col("auc").alias("cv_auc"))
+    """One row with ``cv_auc``: the boosted model's mean AUC over held-out folds, used when
+    the caller gives no figure of an earlier run."""
+    return model_jobs.cross_validate(spark, base_dir).select(F.col("mean_auc").alias("cv_auc")).limit(1)
 
 
 def measured_top_feature(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row with ``top_feature``: the boosted model's feature with the largest mean
-    absolute attribution, used when no split-count ranking is supplied."""
-    (attr,) = tables(spark, base_dir, "feature_attributions")
-    return xp.shap_global_importance(attr).where(F.col("rank") == 1).select(
-        F.col("feature").alias("top_feature"))
+    """One row with ``top_feature``: the feature that the boosted model splits on most."""
+    return model_jobs.tree_importance(spark, base_dir).where(F.col("rank") == 1).select(F.col("feature").alias("top_feature"))
 
 
 # Uplift and targeting.
@@ -67,7 +63,7 @@ def assign_treatment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_users(spark: SparkSession, base_dir: str, k: int = 5000) -> DataFrame:
-    return up.sample_users(users(spark, base_dir, materialized=False), k)
+    return up.sample_users(profiles(spark, base_dir), k)
 
 
 def experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,30 +74,30 @@ def experiment_readout(spark: SparkSession, base_dir: str) -> DataFrame:
 # Experiment design.
 
 def cohort_sample_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ex.cohort_sample_size(users(spark, base_dir, materialized=False))
+    return ex.cohort_sample_size(profiles(spark, base_dir))
 
 
 def cohort_detectable_effect(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ex.cohort_detectable_effect(users(spark, base_dir, materialized=False))
+    return ex.cohort_detectable_effect(profiles(spark, base_dir))
 
 
 def experiment_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ex.experiment_plan(users(spark, base_dir, materialized=False))
+    return ex.experiment_plan(profiles(spark, base_dir))
 
 
 def subgroup_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ex.subgroup_plan(users(spark, base_dir), segmented(spark, base_dir))
+    return ex.subgroup_plan(profiles(spark, base_dir), segmented(spark, base_dir))
 
 
 def power_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ex.power_curve(users(spark, base_dir, materialized=False))
+    return ex.power_curve(profiles(spark, base_dir))
 
 
 # Fairness.
 
 def fairness_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled users with a valid boosted score and their protected attributes."""
-    u = labelled(users(spark, base_dir)).select(
+    u = labelled(profiles(spark, base_dir)).select(
         "user_id", F.col("churned").alias("y"), "city_tier", "age_group", "archetype")
     return materialize(u.join(boosted_scores(spark, base_dir), "user_id"))
 
@@ -147,7 +143,7 @@ def shap_user_explanation(spark: SparkSession, base_dir: str, chosen: DataFrame
 
 
 def scored_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return users(spark, base_dir).join(boosted_scores(spark, base_dir), "user_id")
+    return profiles(spark, base_dir).join(boosted_scores(spark, base_dir), "user_id")
 
 
 def top_risk_users(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:

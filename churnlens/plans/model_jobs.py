@@ -89,9 +89,13 @@ def linear_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return cm.linear_importance(churn_fits(spark, base_dir).logistic.coefficients)
 
 
-def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+def standardize_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Features of the labelled users as z-scores. Their means and deviations are written to
+    ``standardization`` under ``out_dir``, for ``apply_standardize`` on new rows."""
     x = model_feature_frame(labelled(users(spark, base_dir)))
-    return cm.apply_standardize(x, cm.standardize_stats(x))
+    path = f"{out_dir or scratch_path(spark, 'standardize')}/standardization"
+    cm.standardize_stats(x).write.parquet(path)
+    return cm.apply_standardize(x, spark.read.parquet(path))
 
 
 def cross_validate(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
@@ -204,8 +208,7 @@ def uplift_models(spark: SparkSession, base_dir: str, n_trees: int = UPLIFT_TREE
         arm_rows = arm_rows.join(parts.select("user_id", "split"), "user_id")
         return cm.fit_boosted_churn(arm_rows.where(F.col("split") == "train"),
                                     arm_rows.where(F.col("split") == "validation"), cfg, label="retained",
-                                    features=BASE_NUMERIC_FEATURES, balanced=balanced, depth=UPLIFT_DEPTH,
-                                    concurrent=True).model
+                                    features=BASE_NUMERIC_FEATURES, balanced=balanced, depth=UPLIFT_DEPTH).model
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         m1, m0 = pool.map(fit, [1, 0])

@@ -9,7 +9,7 @@ from churnlens.operators import features as feat
 from churnlens.operators import payments as pay
 from churnlens.operators import sampling as sm
 from churnlens.operators import validation as va
-from churnlens.plans.common import USER_TABLE_SQL, tables, users
+from churnlens.plans.common import USER_TABLE_SQL, profiles, tables
 
 
 def user_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def payment_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sm.stratified_split(feat.labelled(users(spark, base_dir)))
+    return sm.stratified_split(feat.labelled(profiles(spark, base_dir)))
 
 
 # Reference SQL (DuckDB dialect) for the payment-log and score checks.

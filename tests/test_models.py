@@ -14,8 +14,9 @@ from churnlens.models import churn as cm
 from churnlens.models.explain import shap_values
 from churnlens.models.trees import tree_importance, tree_nodes
 from churnlens.operators import evaluation as ev
-from churnlens.operators.features import labelled
+from churnlens.operators.features import labelled, model_feature_frame
 from churnlens.operators.sampling import assign_folds, stratified_split
+from churnlens.plans import model_jobs
 from churnlens.plans.common import users
 from tests.conftest import data_root
 
@@ -118,3 +119,24 @@ def test_uplift_models_recover_observed_effect(spark):
               F.avg(F.when(F.col("treatment") == 1, F.col("retained"))).alias("t"),
               F.avg(F.when(F.col("treatment") == 0, F.col("retained"))).alias("c")).first()
     assert abs((r["a1"] - r["a0"]) - (r["t"] - r["c"])) <= 0.05
+
+
+def test_fit_does_not_depend_on_partitioning(spark):
+    # Over 10,000 made-up users, more than the split points are sampled from.
+    x = spark.range(12_000).select(F.col("id").alias("user_id"), (F.hash("id") % 9973 / 7).alias("value_d7"),
+                                   (F.hash("id", F.lit(1)) % 997).cast("double").alias("value_d14"))
+    x = x.withColumn("churned", (F.col("value_d7") + F.col("value_d14") + F.hash("user_id", F.lit(2)) % 800 > 0).cast("int"))
+    scores = []
+    for parts in (3, 7):
+        model = cm.fit_boosted_fixed(x.repartition(parts), 5, features=["value_d7", "value_d14"])
+        scores.append(cm.churn_probability(model, x).select("user_id", F.col("churn_prob").alias(f"p{parts}")))
+    far = scores[0].join(scores[1], "user_id").where(F.abs(F.col("p3") - F.col("p7")) > 1e-9)
+    assert far.count() == 0
+
+
+def test_kept_standardization_gives_the_same_scores(spark, small_dir, tmp_path):
+    got = model_jobs.standardize_features(spark, small_dir, str(tmp_path))
+    kept = spark.read.parquet(str(tmp_path / "standardization"))
+    again = cm.apply_standardize(model_feature_frame(labelled(users(spark, small_dir))), kept)
+    assert kept.count() == 1 and got.exceptAll(again).count() == 0
+    assert all(abs(v) < 1e-9 for v in got.agg(*[F.avg(f) for f in cm.MODEL_FEATURES]).first())
