@@ -7,9 +7,13 @@ weighted sets. A process stops as soon as its next arrival comes too late for al
 registers, so long texts cost little more than one arrival per run.
 
 Texts that agree in a whole band of registers are candidates. Large groups of copies must
-not turn into all their pairs: equal texts are one node, and each band's texts are only
+not turn into all their pairs: equal texts are one node, and each band's texts are first only
 compared with that band's first and last text. Pairs that pass are linked, linked texts
 share a class, and later rounds compare what is still apart with other texts of its bands.
+
+Bands that hold several classes after that are settled exactly by a prefix filter: with all
+runs in one order, the rarest first, similar texts share a run among the first of each, so
+only texts that do are compared.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from churnlens.llm.frames import small, stored, table
 from churnlens.llm.words import NOT_SPACE, TextBlock, mix, owners, run_hashes, text_blocks, window_hashes
@@ -132,6 +136,33 @@ def compared_with(bands: DataFrame, turn: int) -> DataFrame:
             .select(F.least("node", "end.b").alias("a"), F.greatest("node", "end.b").alias("b")).distinct())
 
 
+def still_apart(bands: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Candidate pairs (a, b) that hold every similar pair of different roots in bands not compared in full.
+
+    Runs that only one root has come before all others, then the rarest. From the first run that
+    two similar texts share, each must have room for all the runs they share, so that run is among
+    the first of both, and more so of the smaller text.
+    """
+    # Of up to three texts, each was compared with each.
+    mixed = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where(
+        "n > 3 and low <> high")
+    nodes = bands.join(mixed, "band", "left_semi").select("node", "root").distinct()
+    runs = stored(nodes.join(sets, "node").select("node", "root", F.size("runs").alias("size"), F.explode("runs").alias("run")), "open-runs")
+    common = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where(
+        "low <> high").select("run", "n")
+    from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), F.desc("run")))
+    room = runs.join(common, "run").select("node", "root", "size", "run", from_end.alias("room"))
+    slack = 1e-6  # for rounding
+    longer = stored(room.where(F.col("room") >= threshold * F.col("size") - slack), "rare-runs")
+    share = threshold / (1 + threshold)
+    shorter = longer.where(F.col("room") >= 2 * share * F.col("size") - slack)
+    a, b = shorter.alias("a"), longer.alias("b")
+    return a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.root") != F.col("b.root"))
+                  & (F.struct("a.size", "a.node") < F.struct("b.size", "b.node"))
+                  & (F.least("a.room", "b.room") >= share * (F.col("a.size") + F.col("b.size")) - slack)).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def sets_of(nodes: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     """The distinct five-word runs of each of ``nodes``, read from one document of that text."""
     chosen = stored(signed.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")),
@@ -166,15 +197,15 @@ def duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     bands = stored(bands.join(shared, "band").select("band", "node"), "shared-bands")
     sets = sets_of(bands.select("node"), signed, keyed)
-    links, roots = None, None
-    for turn in range(rounds):
+    roots = None
+    for turn in range(rounds + 1):
         rooted = bands.withColumn("root", F.col("node")) if roots is None else bands.join(roots, "node", "left").select(
             "band", "node", F.coalesce("root", "node").alias("root"))
-        pairs = stored(compared_with(rooted, turn), "pairs")
+        pairs = stored(compared_with(rooted, turn) if turn < rounds else still_apart(rooted, sets, threshold), "pairs")
         if pairs.isEmpty():
             break
         found = stored(verified(pairs, sets, threshold), "similar")
-        links = found if links is None else roots.toDF("a", "b").union(found)
+        links = found if roots is None else roots.toDF("a", "b").union(found)
         roots = connected(links)
     rooted = signed.select("doc_id", "node")
     rooted = rooted.withColumn("root", F.col("node")) if roots is None else rooted.join(roots, "node", "left").select(

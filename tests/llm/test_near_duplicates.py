@@ -52,6 +52,21 @@ def test_classes_match_all_pairs(spark):
     assert {r.doc_id for r in got if r.is_kept} == set(expected.values())
 
 
+def test_similar_texts_meet_among_hundreds_of_others(spark):
+    # Invented texts: all share a long passage, and only each two of them are near copies.
+    rng, rows = random.Random(8), []
+    passage = [f"p{i}" for i in range(150)]
+    for i in range(100):
+        for copy in range(2):
+            rows.append(" ".join(passage + [f"both{i}_{k}" for k in range(5)] + [f"own{i}_{copy}_{k}" for k in range(16)]))
+    rng.shuffle(rows)
+    rows = list(enumerate(rows))
+    got = nd.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = plain_classes(rows)
+    assert len(set(expected.values())) == 100
+    assert {r.doc_id: r.class_id for r in got} == expected
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = corpus()
     docs = spark.createDataFrame([(i, t, i % 3) for i, t in rows] + [(0, rows[0][1], 0), (None, "only here", 1)],
