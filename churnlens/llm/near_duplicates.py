@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and exact verification.
 
-A text is the weighted set of its five-word runs. ProbMinHash lets every run arrive as a
+A text is the set of its distinct five-word runs. ProbMinHash lets every run arrive as a
 Poisson process whose rate is its weight and keeps, per register, the run that arrived
 first; two texts agree in a register with the probability Jaccard similarity of their
-weighted sets. A process stops as soon as its next arrival comes too late for all
+sets. All runs weigh the same, however often a text repeats them, as in the verification. A process stops as soon as its next arrival comes too late for all
 registers, so long texts cost little more than one arrival per run.
 
 Texts that agree in a whole band of registers are candidates. Large groups of copies must
@@ -33,8 +33,8 @@ BANDS = 20
 BAND_REGISTERS = 4
 
 
-def shingles(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct five-word runs of each text: text number, hash and count.
+def shingles(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct five-word runs of each text: text number and hash.
 
     A text of one to four words is one run of all its words.
     """
@@ -48,8 +48,7 @@ def shingles(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.lexsort((runs, text))
     text, runs = text[order], runs[order]
     new = np.concatenate(([True], (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])))[:len(runs)]
-    heads = np.flatnonzero(new)
-    return text[heads], runs[heads], np.diff(np.append(heads, len(runs)))
+    return text[new], runs[new]
 
 
 def prob_min_hash(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n_texts: int, registers: int) -> np.ndarray:
@@ -74,8 +73,8 @@ def band_keys(texts: pa.Array) -> pa.Array:
     """For each text one key per band of its signature; none for a text without words."""
     keys, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
     for block in text_blocks(texts):
-        text, runs, count = shingles(block)
-        signature = prob_min_hash(text, runs, count.astype(np.float64), len(block), BANDS * BAND_REGISTERS)
+        text, runs = shingles(block)
+        signature = prob_min_hash(text, runs, np.ones(len(runs)), len(block), BANDS * BAND_REGISTERS)
         bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(block), 1))
         for r in range(BAND_REGISTERS):
             bands = mix(bands + signature[:, r::BAND_REGISTERS])
@@ -89,7 +88,7 @@ def shingle_sets(texts: pa.Array) -> pa.Array:
     """The distinct runs of each text as 32-bit hashes, for comparing two texts exactly but for rare collisions."""
     values, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
     for block in text_blocks(texts):
-        text, runs, _ = shingles(block)
+        text, runs = shingles(block)
         values.append((runs >> np.uint64(32)).astype(np.uint32).view(np.int32))
         sizes.append(np.bincount(text, minlength=len(block)))
     return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(values)))

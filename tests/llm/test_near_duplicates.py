@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from churnlens.llm import near_duplicates as nd
@@ -90,6 +91,15 @@ def test_signature_agreement_is_the_probability_jaccard_similarity():
     assert abs((signature[0] == signature[1]).mean() - expected) < 0.02
 
 
+def test_repeated_lines_do_not_hide_near_copies():
+    # Invented texts that differ only in how often one line stands in them.
+    line = " ".join(f"line{k}" for k in range(15))
+    for i in range(30):
+        own = " ".join(f"own{i}_{k}" for k in range(200))
+        one, many = nd.band_keys(pa.array([f"{own} {line} {line}", f"{own} {' '.join([line] * 30)}"])).to_pylist()
+        assert set(one) & set(many)
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(30).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {(r.node, r.root) for r in nd.connected(links).collect()} == {(i, 0) for i in range(1, 31)}
