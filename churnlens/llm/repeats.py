@@ -14,8 +14,8 @@ bucket once per task and not once per document.
 Each bucket sorts the suffixes whose first 50 bytes occur in more than one document and
 scans the lengths of their common prefixes with a stack. That gives the tree of
 common-prefix intervals. An interval whose suffixes all follow the same byte is part of a
-longer repeat and is passed over; the others are the maximal repeats, each with all its
-occurrences.
+longer repeat and is passed over, unless it is as long as suffixes are compared; the others
+are the maximal repeats, each with all its occurrences.
 """
 
 from __future__ import annotations
@@ -190,7 +190,7 @@ def maximal_repeats(suffixes: np.ndarray, left: np.ndarray, doc: np.ndarray, rea
             shared, low, own_byte, own_first = stack.pop()
             byte = own_byte if own_byte == byte else -1
             first = min(first, own_first)
-            if byte < 0:
+            if byte < 0 or shared == suffixes.shape[1]:  # what follows a full-length one is known only from the next
                 yield low, i, shared, first
         if length < size:
             continue

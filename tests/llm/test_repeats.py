@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import pyarrow as pa
+
 from churnlens.llm import repeats
 
 
@@ -53,6 +55,25 @@ def test_removal_matches_a_plain_search(spark, tmp_path, monkeypatch):
     assert got == plain(rows)
 
 
+def test_long_repeats_within_one_segment():
+    # Made-up log lines: a passage of 15 stands between different lines of the same form.
+    rng, rows = random.Random(4), []
+
+    def lines(word, n):
+        return "".join(f"{word} took {rng.randrange(100, 1000)} ms\n" for _ in range(n))
+
+    for i in range(0, 40, 2):
+        word = "".join(rng.choices("abcdefgh", k=14))
+        passage = lines(word, 15)
+        rows += [(i + k, lines(word, 3) + passage + lines(word, 3)) for k in range(2)]
+    batch = pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows]), pa.array([0] * len(rows), pa.int32()), pa.array([t for _, t in rows])],
+                                       names=["doc_id", "text_key", "text"])
+    gone = {i: set() for i, _ in rows}
+    for span in repeats.find_in_bucket(pa.Table.from_batches(repeats.deal_segments(1)(iter([batch])))).to_pylist():
+        gone[span["doc_id"]].update(range(span["start"], span["start"] + span["length"]))
+    assert {i: len(own) for i, own in gone.items()} == {i: removed for i, _, removed, _, _ in plain(rows)}
+
+
 def test_cleaned_texts_keep_their_columns(spark):
     rows = corpus()
     docs = spark.createDataFrame([(i, t, "s", 1) for i, t in rows], "doc_id long, text string, spans string, start int")
