@@ -9,6 +9,7 @@ because each fit is a sequence of small distributed jobs.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.constants import MODEL_FEATURES
+from churnlens.models.trees import leading_trees
 from churnlens.operators.features import early_window_sql, filled_feature_sql
 from churnlens.session import checkpoint
 
@@ -29,8 +31,9 @@ FILLED_PREFIX = "__f_"
 @dataclass(frozen=True)
 class BoostedConfig:
     """Boosted-tree settings. Depth 5 stands in for 31 leaves; features are sampled
-    per node at 0.8; every row is used for every tree. ``partitions`` is how many parts the
-    fitting rows are dealt into: raise it for large tables; the model depends on it."""
+    per node at 0.8; every row is used for every tree. The fitting rows are dealt into parts of
+    about ``rows_per_part``, on which the model depends. ``unchecked_trees`` is how many trees
+    to fit where there are no validation rows to stop by; by default that is an error."""
     max_trees: int = 500
     patience: int = 40
     step_size: float = 0.05
@@ -39,7 +42,8 @@ class BoostedConfig:
     feature_subset: str = "0.8"
     seed: int = 42
     first_chunk: int = 100
-    partitions: int = 8
+    rows_per_part: int = 50_000
+    unchecked_trees: int | None = None
 
 
 @dataclass(frozen=True)
@@ -70,13 +74,15 @@ def featurize(df: DataFrame, features: list[str] | None = None) -> DataFrame:
     return out
 
 
-def fitting_rows(df: DataFrame, partitions: int, label: str) -> DataFrame:
-    """The columns a fit needs, cached, dealt and sorted by ``user_id``.
+def fitting_rows(df: DataFrame, cfg: BoostedConfig, label: str) -> DataFrame:
+    """The columns a fit needs, written to the checkpoint folder, dealt and sorted by ``user_id``.
 
     Boosting picks its split points from a sample drawn per partition, so the same rows must
-    always lie in the same partitions for the same model to come out."""
-    return (df.repartition(partitions, "user_id").sortWithinPartitions("user_id", label)
-            .select(label, "weight", "features").cache())
+    always lie in the same partitions for the same model to come out. Every boosting round
+    runs several jobs that carry their input's lineage along, hence the checkpoint."""
+    parts = max(1, math.ceil(df.count() / cfg.rows_per_part))
+    return checkpoint(df.repartition(parts, "user_id").sortWithinPartitions("user_id", label)
+                      .select(label, "weight", "features"))
 
 
 def balanced_weights(df: DataFrame, label: str = "churned", col: str = "weight") -> DataFrame:
@@ -118,6 +124,13 @@ class BoostedFit:
     validation_loss: list[float]
 
 
+def weighted_rows(rows: DataFrame, cfg: BoostedConfig, label: str, features: list[str] | None,
+                  balanced: bool) -> DataFrame:
+    """Fitting rows with their features and class-balanced or equal weights."""
+    rows = featurize(rows, features)
+    return fitting_rows(balanced_weights(rows, label) if balanced else rows.withColumn("weight", F.lit(1.0)), cfg, label)
+
+
 def fit_boosted_churn(train: DataFrame, validation: DataFrame, cfg: BoostedConfig = BoostedConfig(),
                       label: str = "churned", features: list[str] | None = None,
                       balanced: bool = True, depth: int | None = None) -> BoostedFit:
@@ -125,49 +138,33 @@ def fit_boosted_churn(train: DataFrame, validation: DataFrame, cfg: BoostedConfi
     (unweighted) validation log loss, capped at ``max_trees``.
 
     A first fit of ``first_chunk`` rounds usually shows where the loss stops
-    improving; only if it does not is the fit extended to the cap. The model is then
-    refitted at the best length; with the same seed the refit reproduces the same
-    leading trees. Validation rows are never used for fitting."""
+    improving; while it does not, a fit three times as long follows. The model is then
+    cut to its leading trees at the best length. Validation rows are never used for fitting."""
     stages = feature_stages(features)
-    tr = featurize(train, features)
-    tr = balanced_weights(tr, label) if balanced else tr.withColumn("weight", F.lit(1.0))
-    tr = fitting_rows(tr, cfg.partitions, label)
-    va = fitting_rows(featurize(validation, features).withColumn("weight", F.lit(1.0)), cfg.partitions, label)
-    lengths = [min(cfg.first_chunk, cfg.max_trees), cfg.max_trees]
+    va = weighted_rows(validation, cfg, label, features, balanced=False)
     if va.isEmpty():
-        # Too few rows to hold any out: one fit of the first chunk on what there is.
-        n = lengths[0]
-        model = _gbt(cfg, n, label, "weight", depth).fit(tr)
-        tr.unpersist()
-        va.unpersist()
-        return BoostedFit(PipelineModel(stages=stages + [model]), n, False, [])
-    losses: list[float] = []
-    best, stopped = 1, False
-    model = None
-    for n in dict.fromkeys(lengths):
+        if cfg.unchecked_trees is None:
+            raise ValueError("no validation rows to stop boosting by; set unchecked_trees to fit that many trees")
+        model = fit_boosted_fixed(train, cfg.unchecked_trees, cfg, label, features, balanced, depth)
+        return BoostedFit(model, cfg.unchecked_trees, False, [])
+    tr = weighted_rows(train, cfg, label, features, balanced)
+    n = min(cfg.first_chunk, cfg.max_trees)
+    while True:
         model = _gbt(cfg, n, label, "weight", depth).fit(tr)
         losses = list(model.evaluateEachIteration(va))
         best, stopped = patience_stop(losses, cfg.patience)
-        if stopped:
+        if stopped or n == cfg.max_trees:
             break
-    if best != model.getNumTrees:
-        model = _gbt(cfg, best, label, "weight", depth).fit(tr)
-    tr.unpersist()
-    va.unpersist()
-    return BoostedFit(PipelineModel(stages=stages + [model]), best, stopped, losses)
+        n = min(3 * n, cfg.max_trees)
+    return BoostedFit(PipelineModel(stages=stages + [leading_trees(model, best)]), best, stopped, losses)
 
 
 def fit_boosted_fixed(train: DataFrame, n_trees: int, cfg: BoostedConfig = BoostedConfig(),
                       label: str = "churned", features: list[str] | None = None,
                       balanced: bool = True, depth: int | None = None) -> PipelineModel:
     """Boosted trees with a fixed number of rounds (no early stopping)."""
-    stages = feature_stages(features)
-    tr = featurize(train, features)
-    tr = balanced_weights(tr, label) if balanced else tr.withColumn("weight", F.lit(1.0))
-    tr = fitting_rows(tr, cfg.partitions, label)
-    model = _gbt(cfg, n_trees, label, "weight", depth).fit(tr)
-    tr.unpersist()
-    return PipelineModel(stages=stages + [model])
+    rows = weighted_rows(train, cfg, label, features, balanced)
+    return PipelineModel(stages=feature_stages(features) + [_gbt(cfg, n_trees, label, "weight", depth).fit(rows)])
 
 
 def churn_probability(model: PipelineModel, df: DataFrame, col: str = "churn_prob") -> DataFrame:

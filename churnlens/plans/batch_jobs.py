@@ -37,22 +37,22 @@ def write_table(df: DataFrame, path: str) -> tuple[int, str]:
     return df.sparkSession.read.parquet(path).count(), path
 
 
-def user_table_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the user table, write it with its rule counts, and return it."""
+def user_table_build(spark: SparkSession, base_dir: str, out_dir: str | None = None, u: DataFrame | None = None) -> DataFrame:
+    """Build the user table, or take it from ``u``, write it with its rule counts, and return it."""
     root = out_dir or scratch_path(spark, "user-table")
-    u = users(spark, base_dir).select(*feat.USER_TABLE_COLUMNS)
+    u = (users(spark, base_dir) if u is None else u).select(*feat.USER_TABLE_COLUMNS)
     u.write.parquet(f"{root}/users")
     written = spark.read.parquet(f"{root}/users")
     va.user_table_checks(written).write.parquet(f"{root}/checks")
     return written
 
 
-def cohort_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def cohort_report(spark: SparkSession, base_dir: str, out_dir: str | None = None, u: DataFrame | None = None) -> DataFrame:
     """The cohort bundle: retention curves, day-14 gap and the category, city-tier
-    and age-group breakdowns, from one snapshot of the user table. Returns a manifest
-    of the written tables."""
+    and age-group breakdowns, from one snapshot of the user table (``u``, with each user's
+    ``first_day``, if given). Returns a manifest of the written tables."""
     root = out_dir or scratch_path(spark, "cohort-report")
-    u = users(spark, base_dir, with_first_day=True)
+    u = users(spark, base_dir, with_first_day=True) if u is None else u
     (payments,) = tables(spark, base_dir, "payments")
     parts = {
         "retention_curve": cohorts.retention_curve(u),
@@ -143,9 +143,10 @@ def retention_batch_run(spark: SparkSession, base_dir: str, out_dir: str | None
     from churnlens.plans import model_jobs as mj
     root = out_dir or scratch_path(spark, "retention-run")
     rows = []
-    u = user_table_build(spark, base_dir, f"{root}/user_table")
+    snapshot = mj.ChurnFits.of_tables(spark, base_dir).users
+    u = user_table_build(spark, base_dir, f"{root}/user_table", snapshot)
     rows.append(("user_table", u.count(), f"{root}/user_table/users"))
-    rep = cohort_report(spark, base_dir, f"{root}/cohorts")
+    rep = cohort_report(spark, base_dir, f"{root}/cohorts", snapshot)
     rows += [(r["table_name"], r["n_rows"], r["path"]) for r in rep.collect()]
     scored = mj.churn_model_training(spark, base_dir, f"{root}/churn")
     rows.append(("scored_users", scored.count(), f"{root}/churn/scored_users"))

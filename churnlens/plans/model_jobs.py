@@ -7,8 +7,12 @@ same fit (scores, importances, attributions, the saved copy) share one training
 
 from __future__ import annotations
 
+import dataclasses
 import threading
-from dataclasses import dataclass
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,77 +20,107 @@ from pyspark.sql import functions as F
 
 from churnlens.constants import BASE_NUMERIC_FEATURES, MODEL_FEATURES
 from churnlens.models import churn as cm
+from churnlens.models.backtest import refit_backtest
 from churnlens.models.explain import shap_values as shap_long
 from churnlens.models.trees import tree_importance as split_importance
 from churnlens.models.trees import tree_nodes
 from churnlens.operators import evaluation as ev
-from churnlens.operators.features import labelled, model_feature_frame
+from churnlens.operators.features import horizon_user_features, labelled, model_feature_frame, with_empty_features
 from churnlens.operators.sampling import assign_folds, stratified_split
-from churnlens.operators.uplift import segment_of
-from churnlens.plans.common import users
+from churnlens.operators.uplift import segment_of, segment_summary, targeting_roi_table
+from churnlens.plans.common import labels, tables, users
 from churnlens.session import checkpoint, scratch_path
-from churnlens.functions.expressions import round_half_up
+from churnlens.functions.expressions import round_half_up, utc_date
+
+
+#: Tables too small to hold validation rows out still get a model, of this many trees.
+JOB_CONFIG = cm.BoostedConfig(unchecked_trees=100)
 
 
-@dataclass
 class ChurnFits:
-    users: DataFrame
-    split: DataFrame
-    boosted: cm.BoostedFit
-    logistic: cm.LogisticFit
+    """The churn models of one user table. Each part is made when first asked for."""
+
+    def __init__(self, users: DataFrame, cfg: cm.BoostedConfig = JOB_CONFIG):
+        self.users, self.cfg, self._lock = users, cfg, threading.RLock()
+
+    @classmethod
+    def of_tables(cls, spark: SparkSession, base_dir: str) -> ChurnFits:
+        return shared(spark, base_dir, "churn", lambda: cls(users(spark, base_dir, with_first_day=True)))
+
+    def once(self, name: str, make: Callable[[], Any]) -> Any:
+        with self._lock:
+            if name not in self.__dict__:
+                self.__dict__[name] = make()
+            return self.__dict__[name]
 
+    @property
+    def split(self) -> DataFrame:
+        """train, validation or test for each labelled user."""
+        return self.once("_split", lambda: checkpoint(stratified_split(labelled(self.users))))
 
-_FITS: dict[tuple, ChurnFits] = {}
-_LOCK = threading.Lock()
+    def rows(self, *parts: str) -> DataFrame:
+        """Labelled users of the named parts of the split."""
+        chosen = self.split.where(F.col("split").isin(*parts)).select("user_id")
+        return labelled(self.users).join(chosen, "user_id", "left_semi")
 
+    @property
+    def boosted(self) -> cm.BoostedFit:
+        return self.once("_boosted", lambda: cm.fit_boosted_churn(self.rows("train"), self.rows("validation"), self.cfg))
 
-def user_table_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The user table written once to the shared checkpoint folder, so that every
-    model fit and score reads it without recomputing the payment rollup."""
-    return users(spark, base_dir)
+    @property
+    def logistic(self) -> cm.LogisticFit:
+        """The logistic model of all labelled users."""
+        return self.once("_logistic", lambda: cm.fit_logistic_churn(labelled(self.users)))
 
+    def cross_validation(self, k: int = 5) -> DataFrame:
+        """AUC per fold of the train and validation users, with the early-stopped model's number of rounds."""
+        def run():
+            fitting = self.rows("train", "validation")
+            return checkpoint(cm.cross_validate(fitting, assign_folds(fitting, k), self.boosted.n_trees, self.cfg, k))
 
-def churn_fits(spark: SparkSession, base_dir: str, cfg: cm.BoostedConfig = cm.BoostedConfig()) -> ChurnFits:
-    key = (spark.sparkContext.applicationId, base_dir, cfg)
+        return self.once(f"_folds_{k}", run)
+
+
+_SHARED: dict[tuple, Any] = {}
+_LOCK = threading.RLock()
+
+
+def shared(spark: SparkSession, base_dir: str, name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, kept for the session until a file of the tables that models are fitted on changes."""
+    files = [spark.read.parquet(f"{base_dir.rstrip('/')}/{t}.parquet").select("_metadata.file_path", "_metadata.file_modification_time")
+             for t in ("accounts", "payments", "offer_outcomes")]
+    state = reduce(DataFrame.union, files).agg(F.max("file_modification_time"), F.count(F.lit(1))).first()
+    key = (spark.sparkContext.applicationId, base_dir, name)
     with _LOCK:
-        if key in _FITS:
-            return _FITS[key]
-        u = user_table_snapshot(spark, base_dir)
-        lab = labelled(u)
-        split = checkpoint(stratified_split(lab))
-        rows = lab.join(split.select("user_id", "split"), "user_id")
-        boosted = cm.fit_boosted_churn(rows.where(F.col("split") == "train"),
-                                       rows.where(F.col("split") == "validation"), cfg)
-        logistic = cm.fit_logistic_churn(lab)
-        fits = ChurnFits(u, split, boosted, logistic)
-        _FITS[key] = fits
-        return fits
+        if key not in _SHARED or _SHARED[key][0] != state:
+            _SHARED[key] = (state, make())
+        return _SHARED[key][1]
 
 
 def fit_boosted_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation log loss per boosting round of the early-stopped fit and whether
     the round is kept in the final model."""
-    f = churn_fits(spark, base_dir).boosted
+    f = ChurnFits.of_tables(spark, base_dir).boosted
     rows = [(i + 1, float(v), i < f.n_trees, f.stopped_early) for i, v in enumerate(f.validation_loss)]
     return spark.createDataFrame(rows, "round int, validation_loss double, kept boolean, stopped_early boolean")
 
 
 def score_churn(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = churn_fits(spark, base_dir)
+    f = ChurnFits.of_tables(spark, base_dir)
     return cm.score_churn(f.boosted.model, f.users)
 
 
 def tree_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = churn_fits(spark, base_dir)
+    f = ChurnFits.of_tables(spark, base_dir)
     return split_importance(tree_nodes(spark, f.boosted.model), MODEL_FEATURES)
 
 
 def fit_logistic_churn(spark: SparkSession, base_dir: str) -> DataFrame:
-    return churn_fits(spark, base_dir).logistic.coefficients
+    return ChurnFits.of_tables(spark, base_dir).logistic.coefficients
 
 
 def linear_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cm.linear_importance(churn_fits(spark, base_dir).logistic.coefficients)
+    return cm.linear_importance(ChurnFits.of_tables(spark, base_dir).logistic.coefficients)
 
 
 def standardize_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,31 +133,19 @@ def standardize_features(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def cross_validate(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """Five-fold stratified CV on the train and validation users, each fold fitted
-    with the early-stopped model's number of rounds."""
-    f = churn_fits(spark, base_dir)
-    key = (spark.sparkContext.applicationId, base_dir, "cv", k, f.boosted.n_trees)
-    with _LOCK:
-        if key in _FITS:
-            return _FITS[key]
-    lab = labelled(f.users)
-    train_users = lab.join(f.split.where(F.col("split") != "test").select("user_id"), "user_id", "left_semi")
-    folds = assign_folds(train_users, k)
-    result = checkpoint(cm.cross_validate(train_users, folds, f.boosted.n_trees, k=k))
-    with _LOCK:
-        _FITS[key] = result
-    return result
+    """Five-fold stratified cross-validation on the train and validation users."""
+    return ChurnFits.of_tables(spark, base_dir).cross_validation(k)
 
 
 def shap_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = churn_fits(spark, base_dir)
+    f = ChurnFits.of_tables(spark, base_dir)
     return shap_long(f.boosted.model, f.users)
 
 
 def save_model(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Save the fitted feature and model stages, reload them and compare scores:
     one row per user with both probabilities and whether they are identical."""
-    f = churn_fits(spark, base_dir)
+    f = ChurnFits.of_tables(spark, base_dir)
     target = path or scratch_path(spark, "churn-model")
     f.boosted.model.write().save(target)
     reloaded = PipelineModel.load(target)
@@ -139,7 +161,7 @@ def churn_model_training(spark: SparkSession, base_dir: str, out_dir: str | None
     cross-validates, evaluates on the test users, compares the models with DeLong,
     computes both importances, saves the model and writes the scored user table.
     Returns the scored user table (one row per user of the user table)."""
-    f = churn_fits(spark, base_dir)
+    f = ChurnFits.of_tables(spark, base_dir)
     root = out_dir or scratch_path(spark, "churn-training")
     scored = cm.churn_probability(f.boosted.model, f.users)
     table = (scored.join(f.split.select("user_id", "split"), "user_id", "left")
@@ -187,42 +209,33 @@ def uplift_models(spark: SparkSession, base_dir: str, n_trees: int = UPLIFT_TREE
     0 or 1), eight numeric features with nulls as 0, each with at most ``n_trees``
     rounds and patience-based early stopping on a stratified validation part of its
     own arm. Both fits run concurrently."""
-    from concurrent.futures import ThreadPoolExecutor
+    u = ChurnFits.of_tables(spark, base_dir).users
+    cfg = dataclasses.replace(JOB_CONFIG, max_trees=n_trees, first_chunk=min(100, n_trees), unchecked_trees=min(100, n_trees))
 
-    from churnlens.plans.common import tables
-    key = (spark.sparkContext.applicationId, base_dir, "uplift", n_trees, balanced)
-    with _LOCK:
-        if key in _FITS:
-            return _FITS[key]
-    (outcomes,) = tables(spark, base_dir, "offer_outcomes")
-    u = user_table_snapshot(spark, base_dir)
-    o = (outcomes.where(F.col("retained").isin(0, 1)).dropDuplicates(["user_id"])
-         .select("user_id", "treatment", "retained"))
-    rows = checkpoint(u.join(o, "user_id"))
-    cfg = cm.BoostedConfig(max_trees=n_trees, first_chunk=min(100, n_trees))
-
-    def fit(arm):
-        arm_rows = rows.where(F.col("treatment") == arm)
-        parts = stratified_split(arm_rows, test_share=0.0, validation_share=0.15, salt=f"uplift-{arm}",
-                                 label="retained")
-        arm_rows = arm_rows.join(parts.select("user_id", "split"), "user_id")
-        return cm.fit_boosted_churn(arm_rows.where(F.col("split") == "train"),
-                                    arm_rows.where(F.col("split") == "validation"), cfg, label="retained",
-                                    features=BASE_NUMERIC_FEATURES, balanced=balanced, depth=UPLIFT_DEPTH).model
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        m1, m0 = pool.map(fit, [1, 0])
-    out = (u, rows, m1, m0)
-    with _LOCK:
-        _FITS[key] = out
-    return out
+    def fit_arms():
+        (outcomes,) = tables(spark, base_dir, "offer_outcomes")
+        o = (outcomes.where(F.col("retained").isin(0, 1)).dropDuplicates(["user_id"])
+             .select("user_id", "treatment", "retained"))
+        rows = checkpoint(u.join(o, "user_id"))
+
+        def fit(arm):
+            arm_rows = rows.where(F.col("treatment") == arm)
+            parts = stratified_split(arm_rows, test_share=0.0, validation_share=0.15, salt=f"uplift-{arm}",
+                                     label="retained")
+            arm_rows = checkpoint(arm_rows.join(parts.select("user_id", "split"), "user_id"))
+            return cm.fit_boosted_churn(arm_rows.where(F.col("split") == "train"),
+                                        arm_rows.where(F.col("split") == "validation"), cfg, label="retained",
+                                        features=BASE_NUMERIC_FEATURES, balanced=balanced, depth=UPLIFT_DEPTH).model
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            return rows, *pool.map(fit, [1, 0])
+
+    return u, *shared(spark, base_dir, f"uplift-{n_trees}-{balanced}", fit_arms)
 
 
 def uplift_targeting_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every user under both arms, segment them, summarise segments, price
     targeting per offer scenario and write the segmented user table."""
-    from churnlens.operators.uplift import segment_summary, targeting_roi_table
-    from churnlens.plans.common import tables
     u, _rows, m1, m0 = uplift_models(spark, base_dir)
     p1 = cm.churn_probability(m1, u, "p1").select("user_id", "p1")
     p0 = cm.churn_probability(m0, u, "p0").select("user_id", "p0")
@@ -240,8 +253,7 @@ def uplift_targeting_run(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balanced row weights n / (2 x class size) of the labelled users."""
-    lab = labelled(users(spark, base_dir)).select("user_id", "churned")
-    return cm.balanced_weights(lab)
+    return cm.balanced_weights(labelled(labels(spark, base_dir)))
 
 
 def t_learner_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -251,3 +263,14 @@ def t_learner_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
     p1 = cm.churn_probability(m1, u, "p1").select("user_id", "p1")
     p0 = cm.churn_probability(m0, u, "p0").select("user_id", "p0")
     return p0.join(p1, "user_id")
+
+
+def monthly_refit_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each signup month, the AUC of a churn model refitted on all earlier signups and of one never refitted.
+
+    Features are those known on day 14, so no model sees anything that came after its users' scoring day."""
+    accounts, payments = tables(spark, base_dir, "accounts", "payments")
+    u = labelled(accounts).withColumn("signup_month", F.trunc(utc_date("signup_ts"), "month")).join(
+        horizon_user_features(payments), "user_id", "left")
+    # Most of these fits are on few users and stop early.
+    return refit_backtest(checkpoint(with_empty_features(u)), dataclasses.replace(JOB_CONFIG, first_chunk=50))

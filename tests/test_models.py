@@ -1,6 +1,7 @@
 """Churn and uplift model laws on the sf0.01 tables: quality bounds, CV spread,
 save/reload, attributions and the logistic optimum."""
 
+import dataclasses
 import math
 import os
 import tempfile
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnlens.models import churn as cm
 from churnlens.models.explain import shap_values
-from churnlens.models.trees import tree_importance, tree_nodes
+from churnlens.models.trees import leading_trees, tree_importance, tree_nodes
 from churnlens.operators import evaluation as ev
 from churnlens.operators.features import labelled, model_feature_frame
 from churnlens.operators.sampling import assign_folds, stratified_split
@@ -43,6 +44,25 @@ def test_quality_on_test_users(spark, fitted):
     assert 1 <= fit.n_trees <= SMALL.max_trees
 
 
+def test_leading_trees_equal_a_shorter_fit(spark, fitted):
+    _u, rows, _fit = fitted
+    train = rows.where("split = 'train'")
+    long, short = (cm.fit_boosted_fixed(train, n, SMALL) for n in (9, 4))
+    cut = leading_trees(long.stages[-1], 4)
+    assert cut.getNumTrees == 4 and leading_trees(cut, 7) is cut
+    scored = cm.churn_probability(short, cm.churn_probability(PipelineModel(stages=long.stages[:-1] + [cut]), rows, "p_cut"), "p_short")
+    assert scored.where("p_cut != p_short").count() == 0 and scored.select("p_cut").distinct().count() > 5
+
+
+def test_fit_without_validation_rows(spark, fitted):
+    _u, rows, _fit = fitted
+    train, none = rows.where("split = 'train'"), rows.where("false")
+    with pytest.raises(ValueError, match="no validation rows"):
+        cm.fit_boosted_churn(train, none, SMALL)
+    fit = cm.fit_boosted_churn(train, none, dataclasses.replace(SMALL, unchecked_trees=3))
+    assert fit.n_trees == fit.model.stages[-1].getNumTrees == 3
+
+
 def test_scores_are_probabilities_and_labels_agree(spark, fitted):
     u, _rows, fit = fitted
     s = cm.score_churn(fit.model, u)
@@ -128,7 +148,7 @@ def test_fit_does_not_depend_on_partitioning(spark):
     x = x.withColumn("churned", (F.col("value_d7") + F.col("value_d14") + F.hash("user_id", F.lit(2)) % 800 > 0).cast("int"))
     scores = []
     for parts in (3, 7):
-        model = cm.fit_boosted_fixed(x.repartition(parts), 5, features=["value_d7", "value_d14"])
+        model = cm.fit_boosted_fixed(x.repartition(parts), 5, cm.BoostedConfig(rows_per_part=3000), features=["value_d7", "value_d14"])
         scores.append(cm.churn_probability(model, x).select("user_id", F.col("churn_prob").alias(f"p{parts}")))
     far = scores[0].join(scores[1], "user_id").where(F.abs(F.col("p3") - F.col("p7")) > 1e-9)
     assert far.count() == 0
