@@ -134,3 +134,8 @@ def exact_quantiles_wide(df: DataFrame, keys: list[str], value_cols: list[str],
     if keys:
         return long.groupBy(*keys).agg(*aggs)
     return long.agg(*aggs)
+
+
+def tenth(before: str, total: str) -> F.Column:
+    """1 to 10 by the share of rows that come before; equal scores have equal shares."""
+    return (F.floor(F.col(before) * 10 / F.col(total)) + 1).cast("int")

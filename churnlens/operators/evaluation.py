@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.expressions import norm_cdf, norm_quantile, round_half_up
-from churnlens.functions.ordered import _join_on_keys, running_totals
+from churnlens.functions.ordered import _join_on_keys, running_totals, tenth
 
 
 def valid_prob(c: str = "churn_prob") -> F.Column:
@@ -138,6 +138,18 @@ def brier_score(rows: DataFrame) -> DataFrame:
         round_half_up(F.avg(F.pow(F.col("churn_prob") - F.col("y"), 2)), 4).alias("brier"))
 
 
+def calibration_curve(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Observed label rate against mean predicted probability per tenth of the rows of each group,
+    ordered by score. Equal scores stay together, so tenths may differ in size or be missing."""
+    keys = keys if keys is not None else ["model"]
+    hist = rows.groupBy(*keys, "churn_prob").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos"))
+    totals = hist.groupBy(*keys).agg(F.sum("n").alias("total"))
+    ranked = _join_on_keys(running_totals(hist, keys, "churn_prob", ["n"]), totals, keys)
+    return ranked.groupBy(*keys, tenth("n_before", "total").alias("decile")).agg(
+        F.sum("n").alias("n_users"), F.min("churn_prob").alias("min_prob"), F.max("churn_prob").alias("max_prob"),
+        (F.sum(F.col("churn_prob") * F.col("n")) / F.sum("n")).alias("mean_prob"), (F.sum("pos") / F.sum("n")).alias("churn_rate"))
+
+
 def classification_report(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per-class precision, recall, F1 and support at ``prob > threshold``, accuracy,
     and macro and support-weighted means; 0/0 counts as 0."""

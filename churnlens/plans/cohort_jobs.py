@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import cohorts, payments as pay
+from churnlens.operators import activity, cohorts, payments as pay
 from churnlens.plans.common import USER_TABLE_SQL, sql_round, tables, profiles, users
 
 # Reference SQL (DuckDB dialect) for the cohort jobs, used by the tests.
@@ -118,3 +118,46 @@ CATEGORY_SLICE_SQL = "WITH " + USER_TABLE_SQL + """
 SELECT category, count(*) AS n_payments, CAST(avg(dval) AS DOUBLE) AS avg_value
 FROM pay WHERE archetype IN ('Power User', 'Regular', 'Occasional', 'Dormant') AND day >= 0 AND day < 90
 GROUP BY category"""
+
+
+def retention_by_signup_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.retention_by_signup_month(*tables(spark, base_dir, "accounts", "payments"))
+
+
+def churn_label_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.churn_label_build(*tables(spark, base_dir, "payments"))
+
+
+def monthly_activity_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.monthly_activity_flow(*tables(spark, base_dir, "payments"))
+
+
+_PAY_SQL = "pay AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY received_at) AS k FROM payments) WHERE k = 1)"
+
+RETENTION_BY_SIGNUP_MONTH_SQL = "WITH " + _PAY_SQL + """,
+own AS (SELECT CAST(date_trunc('month', signup_ts) AS DATE) AS signup_month, archetype, signup_ts,
+               (SELECT min(day) FROM pay WHERE pay.user_id = accounts.user_id) AS first_day FROM accounts),
+both_levels AS (SELECT *, 'archetype' AS level FROM own UNION ALL SELECT * REPLACE (NULL AS archetype), 'month' FROM own)
+SELECT signup_month, level, archetype, day_cutoff, count(*) AS n_users,
+       CAST(round(CAST(100.0 * count(*) FILTER (first_day < day_cutoff) / count(*) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS retention_pct,
+       bool_and(signup_ts + to_days(day_cutoff) <= (SELECT max(txn_ts) FROM pay)) AS complete
+FROM both_levels, (SELECT unnest([14, 30, 60, 90, 180, 365]) AS day_cutoff) GROUP BY ALL"""
+
+CHURN_LABEL_BUILD_SQL = "WITH " + _PAY_SQL + """,
+own AS (SELECT user_id, max(day) FILTER (day < 365) AS last_day,
+               max(day + (epoch_us((SELECT max(txn_ts) FROM pay)) - epoch_us(txn_ts)) // 86400000000) AS observed_days,
+               bool_or(day >= 365 - 90 AND day < 365) AS stayed FROM pay GROUP BY user_id)
+SELECT user_id, last_day, observed_days, CASE WHEN observed_days >= 365 THEN CASE WHEN stayed THEN 0 ELSE 1 END END AS churned FROM own"""
+
+MONTHLY_ACTIVITY_FLOW_SQL = "WITH " + _PAY_SQL + """,
+active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', txn_ts) AS DATE) AS month FROM pay),
+spine AS (SELECT CAST(unnest(generate_series((SELECT min(month) FROM active), (SELECT max(month) FROM active), INTERVAL 1 MONTH)) AS DATE) AS month),
+firsts AS (SELECT user_id, min(month) AS first_month FROM active GROUP BY 1),
+now AS (SELECT a.month, f.first_month, p.user_id IS NOT NULL AS kept FROM active a JOIN firsts f USING (user_id)
+        LEFT JOIN active p ON p.user_id = a.user_id AND p.month = a.month - INTERVAL 1 MONTH),
+gone AS (SELECT CAST(p.month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS n FROM active p
+         WHERE NOT EXISTS (FROM active a WHERE a.user_id = p.user_id AND a.month = p.month + INTERVAL 1 MONTH) GROUP BY 1)
+SELECT s.month, count(now.month) AS active_users, count(*) FILTER (now.month = first_month) AS new_users,
+       count(*) FILTER (kept) AS kept_users, count(*) FILTER (NOT kept AND now.month > first_month) AS returned_users,
+       coalesce(any_value(gone.n), 0) AS lapsed_users
+FROM spine s LEFT JOIN now ON now.month = s.month LEFT JOIN gone ON gone.month = s.month GROUP BY 1"""

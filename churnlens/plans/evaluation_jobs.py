@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import evaluation as ev
+from churnlens.operators import shift
 from churnlens.plans.common import USER_TABLE_SQL, labels, materialize, tables
+from churnlens.session import checkpoint, scratch_path
 
 
 def evaluation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,6 +53,17 @@ def delong_test(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.delong_test(evaluation_rows(spark, base_dir))
 
 
+def calibration_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ev.calibration_curve(evaluation_rows(spark, base_dir))
+
+
+def score_drift(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Change of each user's boosted score between the two latest runs; a one-row summary is written beside it."""
+    drift = checkpoint(shift.score_drift(*tables(spark, base_dir, "score_history")))
+    shift.drift_summary(drift).write.parquet(f"{out_dir or scratch_path(spark, 'score-drift')}/summary")
+    return drift
+
+
 # Reference SQL (DuckDB dialect). ``ev`` holds the evaluation rows, ``h`` the
 # per-score histogram with totals of lower scores.
 EVALUATION_ROWS_SQL = "WITH " + USER_TABLE_SQL + """,
@@ -147,3 +160,15 @@ SELECT 'boosted' AS model_k, 'boosted' AS model_l, auc_a AS auc_k, auc_a AS auc_
 UNION ALL SELECT 'boosted', 'logistic', auc_a, auc_b, cab FROM p
 UNION ALL SELECT 'logistic', 'boosted', auc_b, auc_a, cab FROM p
 UNION ALL SELECT 'logistic', 'logistic', auc_b, auc_b, cbb FROM p"""
+
+CALIBRATION_CURVE_SQL = EVALUATION_ROWS_SQL + """,
+d AS (SELECT *, CAST((rank() OVER (PARTITION BY model ORDER BY churn_prob) - 1) * 10 // count(*) OVER (PARTITION BY model) + 1 AS INTEGER) AS decile FROM ev)
+SELECT model, decile, count(*) AS n_users, min(churn_prob) AS min_prob, max(churn_prob) AS max_prob, avg(churn_prob) AS mean_prob, avg(y) AS churn_rate
+FROM d GROUP BY 1, 2"""
+
+SCORE_DRIFT_SQL = """
+WITH own AS (SELECT * FROM score_history WHERE model = 'boosted'),
+runs AS (SELECT run_date, row_number() OVER (ORDER BY run_date DESC) AS k FROM (SELECT DISTINCT run_date FROM own)),
+s AS (SELECT user_id, any_value(churn_prob) FILTER (k = 2) AS prob_before, any_value(churn_prob) FILTER (k = 1) AS prob_after
+      FROM own JOIN runs USING (run_date) WHERE k <= 2 AND churn_prob BETWEEN 0 AND 1 GROUP BY 1)
+SELECT *, prob_after - prob_before AS change, (prob_after > 0.5) != (prob_before > 0.5) AS label_changed FROM s"""

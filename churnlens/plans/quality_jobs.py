@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from churnlens.operators import features as feat
 from churnlens.operators import payments as pay
 from churnlens.operators import sampling as sm
+from churnlens.operators import shift
 from churnlens.operators import validation as va
-from churnlens.plans.common import USER_TABLE_SQL, profiles, tables
+from churnlens.plans.common import USER_TABLE_SQL, profiles, tables, users
+from churnlens.session import checkpoint, scratch_path
 
 
 def user_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,3 +207,30 @@ SELECT user_id, archetype, city_tier, age_group, txn_d7, value_d7, txn_d14, valu
        CASE WHEN z THEN txn_d14 ELSE total_txn END AS total_txn,
        CASE WHEN z THEN value_d14 ELSE total_value END AS total_value
 FROM single, flag"""
+
+
+def population_shift_check(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Is an uploaded user file distributed like the wallet's own users? One test per early-activity feature.
+
+    The overall verdict and both sides' correlations, with how far they differ, are written beside it."""
+    (raw,) = tables(spark, base_dir, "user_uploads")
+    upload, own = checkpoint(va.user_upload_ingest(raw)), users(spark, base_dir)
+    root = out_dir or scratch_path(spark, "population-shift")
+    tested = checkpoint(shift.population_shift(upload, own))
+    shift.shift_verdict(tested).write.parquet(f"{root}/verdict")
+    shift.correlation_shift(upload, own).write.parquet(f"{root}/correlations")
+    return tested
+
+
+# Every value of either side, with both shares of users at or below it.
+POPULATION_SHIFT_CHECK_SQL = "WITH " + USER_TABLE_SQL + ", up AS (" + USER_UPLOAD_INGEST_SQL + """),
+a AS (UNPIVOT (SELECT CAST(txn_d14 AS DOUBLE) AS txn_d14, value_d14, p2m_ratio FROM up) ON txn_d14, value_d14, p2m_ratio INTO NAME feature VALUE x),
+b AS (UNPIVOT (SELECT CAST(txn_d14 AS DOUBLE) AS txn_d14, value_d14, p2m_ratio FROM users) ON txn_d14, value_d14, p2m_ratio INTO NAME feature VALUE x),
+points AS (SELECT feature, x FROM a UNION SELECT feature, x FROM b),
+shares AS (SELECT feature, x, (SELECT avg(CAST(a.x <= p.x AS INTEGER)) FROM a WHERE a.feature = p.feature) AS fa,
+                  (SELECT avg(CAST(b.x <= p.x AS INTEGER)) FROM b WHERE b.feature = p.feature) AS fb FROM points p),
+tested AS (SELECT feature, (SELECT count(*) FROM up) AS n_upload, (SELECT count(*) FROM users) AS n_table, max(abs(fa - fb)) AS ks FROM shares GROUP BY 1),
+tail AS (SELECT *, ks * sqrt(n_upload * n_table / (n_upload + n_table)) AS l FROM tested),
+p AS (SELECT feature, n_upload, n_table, ks, CASE WHEN l = 0 THEN 1.0 ELSE
+        round((SELECT 2 * sum((CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END) * exp(-2 * k * k * l * l)) FROM generate_series(1, 2000) g(k)), 6) END AS p_value FROM tail)
+SELECT *, p_value > 0.05 AS similar FROM p"""

@@ -28,6 +28,10 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("user_id", "bigint"), ("model", "string"), ("churn_prob", "double"),
         ("scored_at", "timestamp"),
     ],
+    "score_history": [
+        ("user_id", "bigint"), ("model", "string"), ("run_date", "date"), ("churn_prob", "double"),
+        ("scored_at", "timestamp"),
+    ],
     "uplift_scores": [
         ("user_id", "bigint"), ("p0", "double"), ("p1", "double"), ("scored_at", "timestamp"),
     ],

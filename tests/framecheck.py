@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["payments", "accounts", "user_uploads", "model_scores", "uplift_scores",
-          "offer_outcomes", "feature_attributions", "offer_scenarios"]
+          "offer_outcomes", "score_history", "feature_attributions", "offer_scenarios"]
 
 
 def duck(sql: str, base_dir: str) -> pd.DataFrame:
