@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from churnlens.llm.frames import stored, table
-from churnlens.llm.words import TextBlock, batch_slices, mix, text_blocks
+from churnlens.llm.words import TextBlock, batch_slices, give_back, mix, text_blocks
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 8
@@ -212,9 +212,11 @@ def find_in_bucket(table: pa.Table) -> pa.Table:
         byte = np.concatenate(([0], np.cumsum(found["length"], dtype=np.int64)))[first]
         for part, own in enumerate(parts):
             own.append((found[first[part]:first[part + 1]], data[byte[part]:byte[part + 1]]))
-    for own in parts:
+    while parts:
+        own = parts.pop()
         if own:
             spans += find_among(*(np.concatenate(x) for x in zip(*own, strict=True)))
+            give_back()
     spans = np.concatenate([np.zeros(0, _SPAN), *spans])
     return pa.table({name: pa.array(np.ascontiguousarray(spans[name])) for name in _SPAN.names})
 
@@ -233,7 +235,9 @@ def find_among(found: np.ndarray, data: np.ndarray) -> list[np.ndarray]:
     padded = np.concatenate([data, np.zeros(SUFFIX_BYTES, np.uint8)])
     text = np.lib.stride_tricks.sliding_window_view(padded, SUFFIX_BYTES)[at]
     text[np.arange(SUFFIX_BYTES) >= reach[:, None]] = 0
-    order = np.argsort(text.view(f"S{SUFFIX_BYTES}").ravel(), kind="stable")
+    # Suffixes that only differ in zero bytes beyond their end are sorted by where they end.
+    order = np.argsort(reach, kind="stable")
+    order = order[np.argsort(text.view(f"S{SUFFIX_BYTES}").ravel()[order], kind="stable")]
     at, owner, reach, doc = at[order], owner[order], reach[order], found["doc_id"][owner[order]]
     left = np.where(at > block.offsets[owner], data[at - 1].astype(np.int64), -1)
     start = found["start"][owner] + at - block.offsets[owner]

@@ -8,6 +8,7 @@ of whole texts to bound memory.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,14 +40,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
+def give_back() -> None:
+    """Return freed memory to the system.
+
+    Python workers live on from stage to stage, and the C library would keep the largest amount
+    that any of them ever used. Does nothing where that library has no such call."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 _POWERS: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers; those that a usual block needs are kept."""
     if base not in _POWERS or len(_POWERS[base]) < n:
         factors = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
         factors[0] = 1
-        _POWERS[base] = np.multiply.accumulate(factors)
+        powers = np.multiply.accumulate(factors)
+        if len(powers) > BLOCK_BYTES + 1:
+            return powers[:n]
+        _POWERS[base] = powers
     return _POWERS[base][:n]
 
 
@@ -111,6 +126,7 @@ def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[TextB
         end = min(end, len(binary))
         yield TextBlock(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
         row = end
+    give_back()
 
 
 def batch_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
