@@ -5,7 +5,8 @@ document (one with a smaller id) is found, over all documents.
 
 One suffix array of the whole corpus would not fit a machine, so suffixes that can share a
 long prefix are brought together first. The smallest hash among the 8-byte strings of a
-50-byte window depends on the window's bytes alone. Neighbouring windows mostly share it,
+50-byte window depends on the window's bytes alone (strings that a sample shows to be common
+only count where there is no other, so no string gathers much of the corpus). Neighbouring windows mostly share it,
 so a text falls into segments of about 70 bytes, and equal windows always lie in segments
 of the same hash. Segments are dealt into buckets by that hash. Equal segments are settled
 within each task before they travel, so a passage in a great many documents reaches its
@@ -39,6 +40,12 @@ BUCKET_BYTES = 16 << 20
 BUCKET_PARTS = 16
 #: Bytes of text whose equal segments are settled together before they travel.
 BATCH_BYTES = 8 << 20
+#: Suffixes that are sorted together; each takes SUFFIX_BYTES a few times over.
+WINDOWS_AT_ONCE = 50_000
+#: Strings that stand so often in a sample of so many bytes are avoided as anchors; they are told apart by slots.
+COMMON_TIMES = 16
+SAMPLE_BYTES = 8 << 20
+COMMON_SLOTS = 1 << 22
 #: Bytes of segments per byte of text, about.
 SEGMENT_OVERHEAD = 3.5
 
@@ -51,13 +58,46 @@ _SPAN = np.dtype([*_SEGMENT.descr[:4], ("first_doc_id", "<i8")])
 _NO_ID = np.iinfo(np.int64).max
 
 
-def segments(block: TextBlock, size: int = MIN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def joined(spans: np.ndarray) -> np.ndarray:
+    """Overlapping and adjacent spans of a text as one, with the first document of them all."""
+    if not len(spans):
+        return spans
+    spans = spans[np.lexsort((spans["start"], spans["text_key"], spans["doc_id"]))]
+    other = (spans["doc_id"][1:] != spans["doc_id"][:-1]) | (spans["text_key"][1:] != spans["text_key"][:-1])
+    text = np.concatenate(([0], np.cumsum(other))) << 32
+    start, reach = text + spans["start"], np.maximum.accumulate(text + spans["start"] + spans["length"])
+    heads = np.flatnonzero(np.concatenate(([True], start[1:] > reach[:-1])))
+    whole = spans[heads]
+    whole["length"] = reach[np.append(heads[1:], len(spans)) - 1] - start[heads]
+    whole["first_doc_id"] = np.minimum.reduceat(spans["first_doc_id"], heads)
+    return whole
+
+
+def string_slots(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every ``ANCHOR_BYTES``-byte string of a block, and its slot among ``COMMON_SLOTS``."""
+    at = np.arange(len(block.data) - ANCHOR_BYTES + 1)
+    hashes = block.hashes(at, at + ANCHOR_BYTES)
+    return (hashes >> np.uint64(32)).astype(np.uint32), (hashes & np.uint64(COMMON_SLOTS - 1)).astype(np.int32)
+
+
+def common_strings(keyed: DataFrame, total: int) -> np.ndarray:
+    """Packed mask of the slots of strings that are common in a sample of about ``SAMPLE_BYTES`` of all texts."""
+    share = min(1.0, SAMPLE_BYTES / max(total, 1))
+    chosen = keyed.where(F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(1 << 30)) < share * (1 << 30)).select("text")
+    counts = np.zeros(COMMON_SLOTS, dtype=np.int32)
+    for block in text_blocks(chosen.toArrow().column("text")):
+        if len(block.data) >= ANCHOR_BYTES:
+            counts += np.bincount(string_slots(block)[1], minlength=COMMON_SLOTS).astype(np.int32)
+    return np.packbits(counts >= COMMON_TIMES)
+
+
+def segments(block: TextBlock, common: np.ndarray, size: int = MIN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into overlapping segments that hold each ``size``-byte window once: start, end, anchor hash."""
     n = len(block.data) - size + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    at = np.arange(len(block.data) - ANCHOR_BYTES + 1)
-    lowest = (block.hashes(at, at + ANCHOR_BYTES) >> np.uint64(32)).astype(np.uint32)
+    lowest, slots = string_slots(block)
+    lowest = lowest >> np.uint32(1) | common[slots].astype(np.uint32) << np.uint32(31)
     span, reach = 1, size - ANCHOR_BYTES + 1
     while span < reach:
         step = min(span, reach - span)
@@ -97,7 +137,7 @@ def spans_of(found: np.ndarray, first: np.ndarray) -> np.ndarray:
     return spans
 
 
-def deal_segments(n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def deal_segments(n_buckets: int, common: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function from (doc_id, text_key, text) to rows of packed segments and settled spans per bucket."""
 
     def row(bucket: int, packed: bytes | None, spans: bytes | None) -> pa.RecordBatch:
@@ -106,11 +146,12 @@ def deal_segments(n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
+        is_common = np.zeros(COMMON_SLOTS, dtype=bool) if common is None else np.unpackbits(common).view(bool)
         for batch in batch_slices(batches, 2, BATCH_BYTES):
             ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             tables, hashes, anchors, texts = [np.zeros(0, _SEGMENT)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], []
             for block in text_blocks(batch.column(2)):
-                starts, ends, anchor = segments(block)
+                starts, ends, anchor = segments(block, is_common)
                 text = np.searchsorted(block.offsets, starts, side="right") - 1
                 found = np.empty(len(starts), dtype=_SEGMENT)
                 found["doc_id"], found["text_key"] = ids[block.first_row + text], keys[block.first_row + text]
@@ -153,24 +194,34 @@ def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return found, raw[at:]
 
 
-def shared_windows(block: TextBlock, doc: np.ndarray, size: int = MIN_BYTES) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the ``size``-byte windows whose bytes occur in segments of different documents, and their segments."""
+def shared_windows(block: TextBlock, doc: np.ndarray, size: int = MIN_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the ``size``-byte windows whose bytes occur in segments of different documents, and their segments.
+
+    Equal windows come together, about ``WINDOWS_AT_ONCE`` windows at a time.
+    """
     lengths = np.diff(block.offsets) - size + 1
-    owner = np.repeat(np.arange(len(block)), lengths)
-    at = np.arange(len(owner)) + (block.offsets[:-1] - (np.cumsum(lengths) - lengths))[owner]
+    owner = np.repeat(np.arange(len(block), dtype=np.int32), lengths)
+    at = np.arange(len(owner), dtype=np.int32) + (block.offsets[:-1] - (np.cumsum(lengths) - lengths)).astype(np.int32)[owner]
     hashes = block.hashes(at, at + size)
     ordered = np.sort(hashes)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    del ordered
     maybe = np.zeros(1 << 22, dtype=bool)
     low = np.uint64(len(maybe) - 1)
     maybe[twice & low] = True
     some = np.flatnonzero(maybe[hashes & low])
-    order = some[np.lexsort((doc[owner[some]], hashes[some]))]
+    at, owner, hashes = at[some], owner[some], hashes[some]
+    order = np.lexsort((doc[owner], hashes))
     ordered, docs = hashes[order], doc[owner[order]]
     heads = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(order) else order
     sizes = np.diff(np.append(heads, len(order)))
-    apart = np.repeat(docs[heads] != docs[heads + sizes - 1], sizes) if len(order) else order.astype(bool)
-    return at[order[apart]], owner[order[apart]]
+    apart = docs[heads] != docs[heads + sizes - 1] if len(order) else order.astype(bool)
+    order, ends = order[np.repeat(apart, sizes)], np.cumsum(sizes[apart])
+    start = 0
+    while start < len(order):
+        end = int(ends[min(np.searchsorted(ends, start + WINDOWS_AT_ONCE), len(ends) - 1)])
+        yield at[order[start:end]].astype(np.int64), owner[order[start:end]]
+        start = end
 
 
 def maximal_repeats(suffixes: np.ndarray, left: np.ndarray, doc: np.ndarray, reach: np.ndarray,
@@ -217,7 +268,7 @@ def find_in_bucket(table: pa.Table) -> pa.Table:
         if own:
             spans += find_among(*(np.concatenate(x) for x in zip(*own, strict=True)))
             give_back()
-    spans = np.concatenate([np.zeros(0, _SPAN), *spans])
+    spans = joined(np.concatenate([np.zeros(0, _SPAN), *spans]))
     return pa.table({name: pa.array(np.ascontiguousarray(spans[name])) for name in _SPAN.names})
 
 
@@ -228,26 +279,31 @@ def find_among(found: np.ndarray, data: np.ndarray) -> list[np.ndarray]:
     spans = [settled]
     found, data = found[kept], data[np.repeat(kept, np.diff(offsets))]
     block = TextBlock(0, data, np.concatenate(([0], np.cumsum(found["length"], dtype=np.int64))))
-    at, owner = shared_windows(block, found["doc_id"])
-    if not len(at):
-        return spans
-    reach = np.minimum(block.offsets[owner + 1] - at, SUFFIX_BYTES)
     padded = np.concatenate([data, np.zeros(SUFFIX_BYTES, np.uint8)])
-    text = np.lib.stride_tricks.sliding_window_view(padded, SUFFIX_BYTES)[at]
+    for at, owner in shared_windows(block, found["doc_id"]):
+        spans.append(suffix_repeats(padded, block.offsets, found, at, owner))
+    return spans
+
+
+def suffix_repeats(data: np.ndarray, offsets: np.ndarray, found: np.ndarray, at: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Repeated spans among the suffixes at some positions. All that share their first 50 bytes must be there together."""
+    reach = np.minimum(offsets[owner + 1] - at, SUFFIX_BYTES)
+    shortest = np.argsort(reach, kind="stable")  # suffixes that only differ in zero bytes beyond their end are sorted by where they end
+    at, owner, reach = at[shortest], owner[shortest], reach[shortest]
+    text = np.lib.stride_tricks.sliding_window_view(data, SUFFIX_BYTES)[at]
     text[np.arange(SUFFIX_BYTES) >= reach[:, None]] = 0
-    # Suffixes that only differ in zero bytes beyond their end are sorted by where they end.
-    order = np.argsort(reach, kind="stable")
-    order = order[np.argsort(text.view(f"S{SUFFIX_BYTES}").ravel()[order], kind="stable")]
+    order = np.argsort(text.view(f"S{SUFFIX_BYTES}").ravel(), kind="stable")
     at, owner, reach, doc = at[order], owner[order], reach[order], found["doc_id"][owner[order]]
-    left = np.where(at > block.offsets[owner], data[at - 1].astype(np.int64), -1)
-    start = found["start"][owner] + at - block.offsets[owner]
+    left = np.where(at > offsets[owner], data[at - 1].astype(np.int64), -1)
+    start = found["start"][owner] + at - offsets[owner]
+    spans = [np.zeros(0, _SPAN)]
     for low, high, length, first in maximal_repeats(text[order], left, doc, reach):
         later = low + np.flatnonzero(doc[low:high + 1] > first)
         if len(later):
             repeat = found[owner[later]]
             repeat["start"], repeat["length"] = start[later], length
             spans.append(spans_of(repeat, np.full(len(repeat), first)))
-    return spans
+    return joined(np.concatenate(spans))
 
 
 def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -258,14 +314,15 @@ def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every repeat of at least 50 bytes outside the first document that has it.
+    """Every stretch made up of repeats of at least 50 bytes outside the first document that has them.
 
-    Columns: doc_id and text_key of the text, start and length in bytes, first_doc_id.
+    Columns: doc_id and text_key of the text, start and length in bytes, and first_doc_id, the
+    first document that any of the stretch's repeats stands in. Stretches may overlap.
     """
     keyed = keyed_texts(docs, doc_id, text)
     total = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = int(total * SEGMENT_OVERHEAD // BUCKET_BYTES) + 1
-    dealt = keyed.mapInArrow(deal_segments(n_buckets), "bucket int, segments binary, spans binary")
+    dealt = keyed.mapInArrow(deal_segments(n_buckets, common_strings(keyed, total)), "bucket int, segments binary, spans binary")
     return dealt.groupBy("bucket").applyInArrow(find_in_bucket, SPANS)
 
 

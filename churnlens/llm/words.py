@@ -43,8 +43,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 def give_back() -> None:
     """Return freed memory to the system.
 
-    Python workers live on from stage to stage, and the C library would keep the largest amount
-    that any of them ever used. Does nothing where that library has no such call."""
+    Python workers live on from stage to stage, and Arrow and the C library would keep the largest
+    amount that any of them ever used. Not every C library has a call for it."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)

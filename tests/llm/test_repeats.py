@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from churnlens.llm import repeats
@@ -85,13 +86,15 @@ def test_cleaned_texts_keep_their_columns(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_texts_full_of_zero_bytes():
+def test_texts_full_of_zero_bytes(monkeypatch):
+    monkeypatch.setattr(repeats, "WINDOWS_AT_ONCE", 40)
+    common = np.packbits(np.random.default_rng(1).random(repeats.COMMON_SLOTS) < 0.5)  # any choice of common strings gives the same spans
     for seed in range(60):
         rng = random.Random(seed)
         rows = [(i, "".join(rng.choice(["\0" * rng.randrange(1, 70), "a", "b\0"]) for _ in range(rng.randrange(1, 12)))) for i in range(8)]
         batch = pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows]), pa.array([0] * len(rows), pa.int32()), pa.array([t for _, t in rows])],
                                            names=["doc_id", "text_key", "text"])
         gone = {i: set() for i, _ in rows}
-        for span in repeats.find_in_bucket(pa.Table.from_batches(repeats.deal_segments(1)(iter([batch])))).to_pylist():
+        for span in repeats.find_in_bucket(pa.Table.from_batches(repeats.deal_segments(1, common)(iter([batch])))).to_pylist():
             gone[span["doc_id"]].update(range(span["start"], span["start"] + span["length"]))
         assert {i: len(own) for i, own in gone.items()} == {i: removed for i, _, removed, _, _ in plain(rows)}, seed
