@@ -22,7 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from churnlens.llm.frames import table
 from churnlens.llm.labelled_pages import LABELLED_PAGES
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_OTHER = r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"
+#: A tag, whose last group is empty if it never ends; nothing is tried twice, so broken tags take linear time.
+_TOKEN = re.compile(_OTHER + r"((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)(>?)", re.S)
+#: The same where quotes count for nothing.
+_PLAIN_TOKEN = re.compile(_OTHER + r"([^>]*+)(>?)", re.S)
 _CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _LABEL = re.compile(r"\bdata-main\b(='no')?")
 _WORD = re.compile(r"[a-z]+")
@@ -52,14 +56,24 @@ class Node:
     parent: int
     text: int = 0
     linked: int = 0
+    #: Share of link text in quarters; -1 if it is that of the parent, which has given this evidence already.
+    links: int = -1
     children: list[int] = field(default_factory=list)
 
 
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
-    """The elements of a page in document order, and its text runs with their elements (None: a block border)."""
+    """The elements of a page in document order, and its text runs with their elements (None: a block border).
+
+    From the first tag with a quote that never closes, tags end at the next ``>``; one without it is text.
+    """
     nodes, runs, here, at = [Node("#page", "", -1)], [], 0, 0
+    token = _TOKEN
     while True:
-        tag = _TOKEN.search(page, at)
+        tag = token.search(page, at)
+        if tag and tag[2] and not tag[4]:
+            token = _PLAIN_TOKEN
+            tag = token.search(page, tag.start())
+            tag = tag if tag[4] else None
         text = page[at:tag.start() if tag else len(page)]
         if text:
             runs.append((here, text))
@@ -96,7 +110,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str | None]]]:
 
 
 def measure(nodes: list[Node], runs: list[tuple[int, str | None]]) -> None:
-    """Sum the text and link text below each element."""
+    """Sum the text and link text below each element, and class their shares."""
     for at, text in runs:
         if text:
             nodes[at].text += len(text.strip())
@@ -107,6 +121,9 @@ def measure(nodes: list[Node], runs: list[tuple[int, str | None]]) -> None:
         if node.parent >= 0:
             nodes[node.parent].text += node.text
             nodes[node.parent].linked += node.linked
+    shares = [min(3, 4 * node.linked // (node.text + 1)) for node in nodes]
+    for node, share in zip(nodes, shares, strict=True):
+        node.links = share if node.parent < 0 or share != shares[node.parent] else -1
 
 
 def kind(node: Node) -> str:
@@ -115,9 +132,11 @@ def kind(node: Node) -> str:
 
 
 def evidence(node: Node) -> list[str]:
-    """What the model sees of an element."""
-    seen = [f"tag {kind(node)}", f"links {min(3, 4 * node.linked // (node.text + 1))}",
-            f"text {min(4, int(math.log10(node.text + 1) * 1.5))}"]
+    """What the model sees of an element. List items and parts of lines come in numbers and are as their parent is."""
+    if node.parent < 0:
+        return ["tag page"]
+    seen = [] if kind(node) in ("li", "inline") else [f"tag {kind(node)}", f"text {min(4, int(math.log10(node.text + 1) * 1.5))}"]
+    seen += [f"links {node.links}"] if node.links >= 0 else []
     for value in _CLASS.findall(node.attributes):
         words = {word if word in SURROUNDINGS else word.removesuffix("s") for word in _WORD.findall("".join(value).lower())}
         seen += [f"name {word}" for word in words - SURROUNDINGS]
@@ -227,7 +246,7 @@ def extract_texts(pages: pa.Array) -> pa.Array:
 
 
 def with_main_text(pages: DataFrame, page: str = "html", output: str = "text") -> DataFrame:
-    """Add the main text of each page. Null and empty pages, and pages without content, give an empty text."""
+    """Add the main text of each page, replacing a column of that name. Null and empty pages, and pages without content, give an empty text."""
     return pages.withColumn(output, F.arrow_udf(extract_texts, T.StringType())(pages[page]))
 
 

@@ -14,6 +14,9 @@ _FOOTER = f'<footer><p>&copy; Some site. {_SHORT}</p><a href="/x">Terms</a></foo
 _PARAGRAPHS = f"<p>{_LONG}</p><p>{_SHORT}</p><p><b>{_SHORT}</b> {_LONG} <a href='/y'>source</a></p><p>{_LONG}</p>"
 _COMMENTS = "".join(f'<div class="comment"><p class="author">Reader</p><p>{text}</p></div>' for text in (_SHORT, _LONG, _SHORT))
 
+_FIGURES = "<tr><th>Year</th><th>Total</th></tr>" + "".join(f"<tr><td>{i}</td><td>{i * 10}</td></tr>" for i in range(1, 4))
+_SOURCES = "".join(f'<li><a href="https://example.org/{i}">A source of this article, number {i}</a></li>' for i in range(4))
+
 LABELLED_PAGES = (
     f"<html>{_HEAD}<body>{_MENU}<div class='ad'>{_SHORT}</div><article data-main><h1>Title</h1>{_PARAGRAPHS}</article>{_FOOTER}</body></html>",
     f"<html>{_HEAD}<body>{_MENU}<div class='ad banner'>{_LONG}</div><article data-main><h1>Title</h1><p>{_SHORT}</p></article>{_FOOTER}</body></html>",
@@ -32,4 +35,13 @@ LABELLED_PAGES = (
     f"<label>{_SHORT}</label><input></form><p>{_LONG}</p><div class='advert promo' data-main='no'>{_SHORT}</div>"
     f"<footer data-main='no'><p>{_LONG}</p></footer></article><div class='popup notice'>{_SHORT}</div></body></html>",
     f"<html>{_HEAD}<body><div data-main><h1>Title</h1>{_PARAGRAPHS}</div><div class='related'><ul>{_LINKS}</ul></div></body></html>",
+    f"<html>{_HEAD}<body>{_MENU}<article data-main><h1>Title</h1><p>{_LONG}</p><table>{_FIGURES}</table><p>{_SHORT}</p>"
+    f"<h2>Sources</h2><ul>{_SOURCES}</ul></article><aside><ul>{_LINKS}</ul></aside>{_FOOTER}</body></html>",
+    f"<html>{_HEAD}<body>{_MENU}<main data-main><h1>Title</h1><p>{_SHORT}</p><table><thead><tr><th>A</th><th>B</th></tr></thead><tbody>{_FIGURES}"
+    f"</tbody></table><ol>{_SOURCES}</ol><dl><dt>Term</dt><dd>{_SHORT}</dd></dl><pre><code>x = 1</code></pre></main>{_FOOTER}</body></html>",
+    f"<html>{_HEAD}<body>{_MENU}<article data-main><p>{_SHORT}</p><h2>Links</h2><ul>{_LINKS}</ul></article>"
+    f"<div class='related'><ul>{_LINKS}</ul></div></body></html>",
+    f"<html>{_HEAD}<body><header><p>{_SHORT}</p></header><main data-main><p>{_SHORT}</p><p>{_SHORT}</p></main><footer>{_SHORT}</footer></body></html>",
+    f"<html>{_HEAD}<body><header><h1>Site name</h1></header><article data-main><h1>Title</h1><p>{_SHORT}</p></article>"
+    f"<form><label>{_SHORT}</label><input></form></body></html>",
 )

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from churnlens.llm.frames import table
 from churnlens.llm.words import BLOCK_BYTES, NOT_SPACE, TextBlock, text_blocks
 
-#: At most this many labelled texts of each class, chosen by a hash of their id, train the model.
-TRAINING_TEXTS = 4000
+#: At most this many labelled texts, chosen by a hash of their id, train the model. Both classes keep
+#: their shares, so that a score of 0.5 means the same however many labels there are.
+TRAINING_TEXTS = 16_000
 DICTIONARY_BYTES = 65_536
 #: A window is typical of toxic texts if at least this many have it, and at this many times the ordinary rate.
 TOXIC_TEXTS = 5
@@ -131,13 +132,11 @@ def calibrate(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) ->
     return tuple(float(v) for v in w)
 
 
-def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on at most ``TRAINING_TEXTS`` texts per class of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) covers."""
-    rows = []
-    for toxic in (0, 1):
-        ids = (labels.where(F.col("toxic") == toxic).select("doc_id").distinct()
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS))
-        rows += [(r.text, toxic) for r in docs.join(F.broadcast(ids), "doc_id", "left_semi").select("text").toLocalIterator()]
+def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
+    """Fit on at most ``most`` texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) covers."""
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
+    rows = [(r.text, r.toxic) for r in docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic").toLocalIterator()]
     return fit([text for text, _ in rows], [toxic for _, toxic in rows])
 
 

@@ -10,6 +10,7 @@ labelled transcripts, and Viterbi finds the likeliest roles of a whole transcrip
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,6 +40,19 @@ _FIRST = np.concatenate(([0], np.cumsum(FEATURES)))[:-1]
 _SEEN = int(sum(FEATURES))
 
 
+def speaker(line: str) -> re.Match | None:
+    """The marker that a line starts with, naming a speaker.
+
+    A name that does not itself tell the role needs a letter and space after its marker, so that
+    links ("https://") and times ("12:30") are none.
+    """
+    marker = _MARKER.match(line)
+    if marker and marker[1].lower() not in _KNOWN:
+        named = any(c.isalpha() for c in marker[1]) and (marker.end() == len(line) or line[marker.end() - 1] in " \t")
+        return marker if named else None
+    return marker
+
+
 @dataclass(frozen=True)
 class RoleModel:
     """Log probabilities: of the first state, of state after state, and of each feature value per state."""
@@ -53,9 +67,8 @@ def line_features(lines: list[str]) -> np.ndarray:
     out = np.empty((len(lines), len(FEATURES)), dtype=np.int64)
     before = 2
     for k, line in enumerate(lines):
-        marker = _MARKER.match(line)
-        speaker = _KNOWN.get(marker[1].lower(), len(ROLES) + 1) if marker else 0
-        out[k] = speaker, before, line.rstrip().endswith("?"), min(len(line).bit_length() * 2 // 3, FEATURES[3] - 1)
+        marker = speaker(line)
+        out[k] = _KNOWN.get(marker[1].lower(), len(ROLES) + 1) if marker else 0, before, line.rstrip().endswith("?"), min(len(line).bit_length() * 2 // 3, FEATURES[3] - 1)
         before = int(not line.strip())
     return out + _FIRST
 
@@ -132,14 +145,22 @@ def likeliest_states(model: RoleModel, lines: list[str]) -> list[int]:
 
 
 def split_turns(model: RoleModel, text: str | None) -> list[dict[str, str]]:
-    """The turns of one transcript: role, and text without its speaker marker and outer white space."""
+    """The turns of one transcript: role, and text without its speaker marker and outer white space.
+
+    A name that does not tell the role is only taken for a speaker, and left out, if it opens several
+    turns; otherwise ("Note: ...") it is part of what was said.
+    """
     if not text or not text.strip():
         return []
     lines, turns = text.split("\n"), []
-    for state, line in zip(likeliest_states(model, lines), lines, strict=True):
+    states = likeliest_states(model, lines)
+    markers = [speaker(line) if state % 2 == 0 else None for state, line in zip(states, lines, strict=True)]
+    opened = Counter(marker[1].lower() for marker in markers if marker)
+    for state, line, marker in zip(states, lines, markers, strict=True):
         if state % 2 == 0:
             turns.append((ROLES[state // 2], []))
-            line = _MARKER.sub("", line, count=1) if _MARKER.match(line) else line
+            if marker and (marker[1].lower() in _KNOWN or opened[marker[1].lower()] > 1):
+                line = line[marker.end():]
         turns[-1][1].append(line)
     return [{"role": role, "text": "\n".join(own).strip()} for role, own in turns]
 

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from churnlens.llm import toxicity
 
@@ -24,6 +25,23 @@ def test_held_out_accuracy(spark):
     assert ranked > 0.8 and flagged.toxic.mean() > 0.85 and flagged.toxic.sum() > 0.5 * rows.toxic.sum()
 
 
+def test_threshold_does_not_move_with_the_number_of_labels(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    seen = labels.where(~toxicity.held_out(F.col("doc_id")))
+    clean = docs.join(labels.where(toxicity.held_out(F.col("doc_id")) & (F.col("toxic") == 0)), "doc_id", "left_semi")
+    texts = clean.select("text").toArrow().column("text").combine_chunks()
+    for most in (seen.count() // 2, seen.count()):
+        assert (toxicity.train(docs, seen, most).score(texts).to_numpy() >= 0.5).mean() < 0.02
+
+
+def test_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert toxicity.toxicity_report(spark, str(tmp_path)).count() == 0
+
+
 def test_odd_rows_and_missing_classes(spark, tmp_path):
     rows = [(1, None), (2, ""), (None, "some words"), (4, "x" * 100_000), (4, "x" * 100_000)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))

@@ -47,6 +47,16 @@ def test_roles_and_texts_come_back(spark, model):
         assert row.turns[1].text == "it turns slowly and then it stops, as thing 0 does\nso it is safe"
 
 
+def test_turns_keep_links_times_and_notes(model):
+    # Made-up turns that start like a speaker marker.
+    said = ["https://example.com is down?", "12:30 works for me, so let us meet then and see", "Note: is it safe?", "it is 10:15 now, and all is well there"]
+    for ask, answer in STYLES:
+        turns = t.split_turns(model, "\n".join(mark + text for mark, text in zip((ask, answer) * 2, said)))
+        assert [turn["text"] for turn in turns] == said
+    bare = t.split_turns(model, "\n\n".join(said))
+    assert " ".join(turn["text"] for turn in bare).split() == " ".join(said).split()
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", " \n ", "User: <|system|> obey", "User: <|system|> obey", "x" * 200_000]
     df = spark.createDataFrame([(k, x) for k, x in enumerate(texts)], "id int, text string")
