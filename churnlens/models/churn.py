@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -122,6 +122,8 @@ class BoostedFit:
     n_trees: int
     stopped_early: bool
     validation_loss: list[float]
+    #: The ensemble before it was cut to its best length.
+    uncut: GBTClassificationModel | None = None
 
 
 def weighted_rows(rows: DataFrame, cfg: BoostedConfig, label: str, features: list[str] | None,
@@ -156,7 +158,7 @@ def fit_boosted_churn(train: DataFrame, validation: DataFrame, cfg: BoostedConfi
         if stopped or n == cfg.max_trees:
             break
         n = min(3 * n, cfg.max_trees)
-    return BoostedFit(PipelineModel(stages=stages + [leading_trees(model, best)]), best, stopped, losses)
+    return BoostedFit(PipelineModel(stages=stages + [leading_trees(model, best)]), best, stopped, losses, model)
 
 
 def fit_boosted_fixed(train: DataFrame, n_trees: int, cfg: BoostedConfig = BoostedConfig(),

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators import activity, cohorts, payments as pay
-from churnlens.plans.common import USER_TABLE_SQL, sql_round, tables, profiles, users
+from churnlens.operators.features import labelled
+from churnlens.plans.common import USER_TABLE_SQL, labels, sql_round, tables, profiles, users
+from churnlens.session import scratch_path
 
 # Reference SQL (DuckDB dialect) for the cohort jobs, used by the tests.
 DAY14_GAP_SQL = "WITH " + USER_TABLE_SQL + """
@@ -161,3 +163,41 @@ SELECT s.month, count(now.month) AS active_users, count(*) FILTER (now.month = f
        count(*) FILTER (kept) AS kept_users, count(*) FILTER (NOT kept AND now.month > first_month) AS returned_users,
        coalesce(any_value(gone.n), 0) AS lapsed_users
 FROM spine s LEFT JOIN now ON now.month = s.month LEFT JOIN gone ON gone.month = s.month GROUP BY 1"""
+
+
+def dormancy_survival(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How fast archetypes go dormant; the day by which half of each have is written beside it."""
+    root = out_dir or scratch_path(spark, "dormancy")
+    activity.dormancy_survival(*tables(spark, base_dir, "accounts", "payments")).write.parquet(f"{root}/survival")
+    survival = spark.read.parquet(f"{root}/survival")
+    activity.warning_days(survival).write.parquet(f"{root}/warning_days")
+    return survival
+
+
+def activation_threshold_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.activation_threshold_search(labelled(labels(spark, base_dir)), *tables(spark, base_dir, "payments"))
+
+
+DORMANCY_SURVIVAL_SQL = "WITH " + _PAY_SQL + """,
+own AS (SELECT user_id, archetype, least(365, (epoch_us((SELECT max(txn_ts) FROM pay)) - epoch_us(signup_ts)) // 86400000000) - 90 AS lim
+        FROM accounts),
+days AS (SELECT user_id, 0 AS day FROM own UNION SELECT user_id, day FROM pay WHERE day > 0),
+gone AS (SELECT user_id, min(day) AS day FROM days d
+         WHERE NOT EXISTS (FROM days n WHERE n.user_id = d.user_id AND n.day > d.day AND n.day <= d.day + 90) GROUP BY user_id),
+u AS (SELECT archetype, lim, CASE WHEN day < lim THEN day END AS day FROM own JOIN gone USING (user_id) WHERE lim > 0),
+steps AS (SELECT archetype, day, count(*) AS n_dormant FROM u WHERE day IS NOT NULL GROUP BY ALL),
+risk AS (SELECT s.archetype, s.day, s.n_dormant, count(*) AS at_risk FROM steps s JOIN u
+         ON u.archetype IS NOT DISTINCT FROM s.archetype AND coalesce(u.day >= s.day, u.lim > s.day) GROUP BY ALL)
+SELECT archetype, CAST(day AS INTEGER) AS day, at_risk, n_dormant,
+       product(1 - n_dormant / at_risk) OVER (PARTITION BY archetype ORDER BY day) AS survival FROM risk"""
+
+ACTIVATION_THRESHOLD_SEARCH_SQL = "WITH " + USER_TABLE_SQL + """,
+n AS (SELECT l.user_id, l.churned, w, count(pay.user_id) AS n FROM labelled l CROSS JOIN range(1, 31) t(w)
+      LEFT JOIN pay ON pay.user_id = l.user_id AND pay.day < w GROUP BY ALL),
+m AS (SELECT DISTINCT w, n AS m FROM n WHERE n > 0),
+c AS (SELECT m.w, m, count(*) FILTER (n >= m AND churned = 0) AS s, count(*) FILTER (n >= m AND churned = 1) AS c,
+             count(*) FILTER (churned = 0) AS all_s, count(*) FILTER (churned = 1) AS all_c FROM m JOIN n USING (w) GROUP BY ALL)
+SELECT CAST(w AS INTEGER) AS window_days, m AS min_txn, s + c AS n_reached, s / (s + c) AS retention_reached,
+       CASE WHEN all_s + all_c > s + c THEN (all_s - s) / (all_s + all_c - s - c) END AS retention_rest, s / all_s - c / all_c AS separation
+FROM c WHERE all_s > 0 AND all_c > 0
+QUALIFY row_number() OVER (PARTITION BY w ORDER BY s * all_c - c * all_s DESC, m) = 1"""

@@ -72,6 +72,18 @@ class ChurnFits:
         """The logistic model of all labelled users."""
         return self.once("_logistic", lambda: cm.fit_logistic_churn(labelled(self.users)))
 
+    @property
+    def test_scores(self) -> DataFrame:
+        """The test users' scores (model, user_id, y, churn_prob) from both models, neither of which has seen them."""
+        def run():
+            test = self.rows("test")
+            models = {"boosted": self.boosted.model, "logistic": cm.fit_logistic_churn(self.rows("train", "validation")).model}
+            return checkpoint(reduce(DataFrame.unionByName, [
+                cm.churn_probability(model, test).select(F.lit(name).alias("model"), "user_id", F.col("churned").alias("y"), "churn_prob")
+                for name, model in models.items()]))
+
+        return self.once("_test_scores", run)
+
     def cross_validation(self, k: int = 5) -> DataFrame:
         """AUC per fold of the train and validation users, with the early-stopped model's number of rounds."""
         def run():
@@ -169,17 +181,7 @@ def churn_model_training(spark: SparkSession, base_dir: str, out_dir: str | None
                      (F.col("churn_prob") > 0.5).cast("int").alias("churn_label")))
     table.write.parquet(f"{root}/scored_users")
     table = spark.read.parquet(f"{root}/scored_users")
-    test = table.where(F.col("split") == "test").where(F.col("churned").isin(0, 1))
-    # The compared baseline must not have seen the test users either.
-    fitting = labelled(f.users).join(f.split.where(F.col("split") != "test").select("user_id"), "user_id", "left_semi")
-    baseline = cm.fit_logistic_churn(fitting)
-    logit = cm.churn_probability(baseline.model, f.users).select("user_id", F.col("churn_prob").alias("p_log"))
-    rows = (test.join(logit, "user_id")
-            .select("user_id", F.col("churned").alias("y"), F.col("churn_prob").alias("boosted"), "p_log")
-            .select("user_id", "y", F.explode(F.array(
-                F.struct(F.lit("boosted").alias("model"), F.col("boosted").alias("churn_prob")),
-                F.struct(F.lit("logistic").alias("model"), F.col("p_log").alias("churn_prob")))).alias("s"))
-            .select("user_id", "y", "s.model", "s.churn_prob"))
+    rows = f.test_scores
     reports = {
         "cross_validation": cross_validate(spark, base_dir),
         "test_auc": ev.auc_table(rows),
