@@ -1,10 +1,14 @@
 """Boosted trees grown from histograms, on made-up users."""
 
 import dataclasses
+import time
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens import session
 from churnlens.models import churn as cm
 
 FEATURES = ["value_d7", "value_d14"]
@@ -42,3 +46,12 @@ def test_rows_in_several_parts_give_the_model_of_one(made_up):
     library = cm._gbt(cfg, 30, "churned", "weight").fit(cm.weighted_rows(made_up.where("user_id % 5 > 0"), cfg, "churned", FEATURES, True))
     theirs = library.evaluateEachIteration(cm.weighted_rows(made_up.where("user_id % 5 = 0"), cfg, "churned", FEATURES, False))
     assert one.validation_loss[-1] == pytest.approx(theirs[-1], rel=0.02)
+
+
+def test_package_is_sent_once_when_fits_start_together(monkeypatch):
+    monkeypatch.setattr(session, "_SHIPPED", set())
+    sent = []
+    context = SimpleNamespace(applicationId="made-up", master="local[4]", addPyFile=lambda path: (time.sleep(0.2), sent.append(path)))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(session.ship_package, [SimpleNamespace(sparkContext=context)] * 4))
+    assert len(sent) == 1
