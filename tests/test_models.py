@@ -63,6 +63,21 @@ def test_fit_without_validation_rows(spark, fitted):
     assert fit.n_trees == fit.model.stages[-1].getNumTrees == 3
 
 
+def test_fits_on_few_users_take_few_tasks(spark, fitted):
+    _u, rows, _fit = fitted
+    tracker, partitions = spark.sparkContext.statusTracker(), spark.conf.get("spark.sql.shuffle.partitions")
+    before = set(tracker.getJobIdsForGroup(None))
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
+    try:
+        dealt = rows.repartition("user_id")
+        cm.fit_logistic_churn(dealt)
+        cm.cross_validate(dealt, assign_folds(rows, 2), 2, SMALL, 2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    stages = [tracker.getStageInfo(s) for job in set(tracker.getJobIdsForGroup(None)) - before for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 61
+
+
 def test_scores_are_probabilities_and_labels_agree(spark, fitted):
     u, _rows, fit = fitted
     s = cm.score_churn(fit.model, u)
