@@ -55,3 +55,14 @@ def test_package_is_sent_once_when_fits_start_together(monkeypatch):
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(session.ship_package, [SimpleNamespace(sparkContext=context)] * 4))
     assert len(sent) == 1
+
+
+def test_a_hundred_thousand_users_are_fitted_in_one_task(spark):
+    made_up = spark.range(130_000).select(F.col("id").alias("user_id"), (F.hash("id") % 500).cast("double").alias("value_d7"),
+                                          (F.col("id") % 3 % 2).cast("int").alias("churned"), F.lit(1.0).alias("value_d14"))
+    jobs = []
+    for n in (1, 9):
+        spark.sparkContext.setJobGroup(f"many-{n}", "fit")
+        fit(made_up, cm.BoostedConfig(max_trees=n))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"many-{n}")))
+    assert abs(jobs[1] - jobs[0]) <= 5

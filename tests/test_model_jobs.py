@@ -1,6 +1,7 @@
 """Whole model jobs as users call them, on the smallest tables, and the refit backtest on made-up users."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +70,16 @@ def test_models_are_refitted_when_tables_change(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/accounts.parquet").write.mode("append").parquet(f"{tmp_path}/accounts.parquet")
     model_jobs.shared(spark, str(tmp_path), "test", lambda: made.append(1))
     assert len(made) == 2
+
+
+def test_shared_fits_notice_a_changed_table(spark, tmp_path):
+    """A made-up table is replaced by one of as many rows and the same time of change."""
+    for name in ("accounts", "payments", "offer_outcomes"):
+        spark.range(3).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = [model_jobs.shared(spark, str(tmp_path), "made-up", object) for _ in range(2)]
+    (file,) = (tmp_path / "payments.parquet").glob("*.parquet")
+    time = file.stat().st_mtime_ns
+    spark.range(3).withColumn("more", F.lit("value")).coalesce(1).write.parquet(f"{tmp_path}/other")
+    file.write_bytes(next((tmp_path / "other").glob("*.parquet")).read_bytes())
+    os.utime(file, ns=(time, time))
+    assert kept[0] is kept[1] is not model_jobs.shared(spark, str(tmp_path), "made-up", object)
