@@ -82,3 +82,10 @@ def test_daily_merges_are_idempotent(spark):
     assert _sorted(store.current(), ["user_id"]) == _sorted(user_features(upto), ["user_id"])
     assert merge_received_day(store, payments, cut) is False
     assert _sorted(store.current(), ["user_id"]) == _sorted(user_features(upto), ["user_id"])
+
+
+def test_distinct_payers_need_no_payment_ids_in_their_state(spark, tmp_path, capsys):
+    (tmp_path / "payments").mkdir()
+    for once in (True, False):
+        sp.clean_payment_stream(spark, str(tmp_path), once).explain(True)
+        assert ("Deduplicate" in capsys.readouterr().out) == once
