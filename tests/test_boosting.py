@@ -66,3 +66,13 @@ def test_a_hundred_thousand_users_are_fitted_in_one_task(spark):
         fit(made_up, cm.BoostedConfig(max_trees=n))
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"many-{n}")))
     assert abs(jobs[1] - jobs[0]) <= 5
+
+
+def test_scores_without_a_model_are_the_models(spark, made_up):
+    found = fit(made_up, cm.BoostedConfig(patience=5, step_size=0.5))
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("scores", "scores")
+    scored = found.scores(made_up, "own")
+    assert not jobs.getJobIdsForGroup("scores")
+    both = cm.churn_probability(found.model, scored)
+    assert both.where("abs(own - churn_prob) > 1e-12 or own is null").count() == 0 and both.select("own").distinct().count() > 50
