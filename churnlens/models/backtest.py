@@ -43,11 +43,11 @@ def refit_backtest(users: DataFrame, cfg: cm.BoostedConfig = cm.BoostedConfig(),
         if not 0 < month.churned_before < month.n_train:
             return None
         before = rows.where(F.col("signup_month") < month.signup_month)
-        return cm.fit_boosted_churn(before.where("held is null"), before.where("held"), cfg).model
+        return cm.fit_boosted_churn(before.where("held is null"), before.where("held"), cfg)
 
     def scores(model, kind, chosen):
         path = scratch_path(users.sparkSession, "backtest-scores")
-        cm.churn_probability(model, chosen).select(
+        model.scores(chosen).select(
             "signup_month", F.lit(kind).alias("kind"), "churn_prob", F.col("churned").alias("y")).write.parquet(path)
         return path
 
